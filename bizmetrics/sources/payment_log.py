@@ -90,7 +90,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (one row per file) and split into lines, so a line's
     position is known; files are per host and day, which bounds their size.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
     parts = F.split(F.col("_path"), "/")
     host = F.element_at(parts, -2)
