@@ -20,8 +20,10 @@ AGE_EDGES = (30, 60, 90)
 def installment_status(dues: DataFrame, payments: DataFrame, as_of: DataFrame) -> DataFrame:
     """Paid, outstanding, settlement date, days late and status of every instalment at every as_of.
 
-    ``dues``: loan_id, installment_no, due_on, amount. ``payments``: loan_id,
+    ``dues``: op_id, loan_id, installment_no, due_on, amount. ``payments``: loan_id,
     paid_on, amount (signed; reversals are negative). ``as_of``: one column as_of.
+    Dues are taken in instalment order; a due without a number comes after the
+    numbered ones, by due date. ``op_id`` identifies a due inside the job.
 
     With P(d) the payments up to day d and D_k the dues 1..k summed:
     paid_k = min(amount_k, max(0, P(as_of) - D_{k-1})); the instalment is settled on
@@ -32,7 +34,7 @@ def installment_status(dues: DataFrame, payments: DataFrame, as_of: DataFrame) -
     """
     loan = ["as_of", "loan_id"]
     d = dues.crossJoin(F.broadcast(as_of))
-    per_loan = Window.partitionBy(*loan).orderBy("installment_no")
+    per_loan = Window.partitionBy(*loan).orderBy(F.col("installment_no").asc_nulls_last(), "due_on", "op_id")
     d = d.withColumn("_cum_due", F.sum("amount").over(per_loan.rowsBetween(Window.unboundedPreceding, 0)))
     p = (payments.crossJoin(F.broadcast(as_of)).where(F.col("paid_on") <= F.col("as_of"))
          .groupBy(*loan, "paid_on").agg(F.sum("amount").alias("_day_amount")))
@@ -42,16 +44,16 @@ def installment_status(dues: DataFrame, payments: DataFrame, as_of: DataFrame) -
     p = p.withColumn("_stays", F.min("_cum_paid").over(later.rowsBetween(Window.unboundedPreceding, 0)))
     total = p.groupBy(*loan).agg(F.max_by("_cum_paid", "paid_on").alias("_paid_total"))
 
-    marks = (d.select(*loan, "installment_no", F.col("_cum_due").alias("_v"), F.lit(0).alias("_kind"),
+    marks = (d.select(*loan, "op_id", F.col("_cum_due").alias("_v"), F.lit(0).alias("_kind"),
                       F.lit(None).cast("date").alias("_x"))
-             .unionByName(p.select(*loan, F.lit(None).cast("int").alias("installment_no"), F.col("_stays").alias("_v"),
+             .unionByName(p.select(*loan, F.lit(None).cast("long").alias("op_id"), F.col("_stays").alias("_v"),
                                    F.lit(1).alias("_kind"), F.col("paid_on").alias("_x"))))
     scan = Window.partitionBy(*loan).orderBy(F.col("_v").desc(), F.col("_kind").desc(), F.col("_x").desc())
     settled = (marks.withColumn("settled_on", F.last("_x", ignorenulls=True).over(
         scan.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("_kind") == 0).select(*loan, "installment_no", "settled_on"))
+        .where(F.col("_kind") == 0).select(*loan, "op_id", "settled_on"))
 
-    out = (d.join(total, loan, "left").join(settled, [*loan, "installment_no"], "left")
+    out = (d.join(total, loan, "left").join(settled, [*loan, "op_id"], "left")
            .withColumn("_paid_total", F.coalesce("_paid_total", F.lit(0))))
     prev_due = F.col("_cum_due") - F.col("amount")
     paid = F.least(F.col("amount"), F.greatest(F.lit(0), F.col("_paid_total") - prev_due))

@@ -15,7 +15,7 @@ AS_OF = "2024-12-31"
 def _operations(spark: SparkSession, data_dir: str):
     ops = one_per_key(read_table(spark, data_dir, "loan_operations"), ["op_id"])
     dues = ops.where(F.col("op_kind") == "due").select(
-        "loan_id", "installment_no", F.col("op_date").alias("due_on"), "amount")
+        "op_id", "loan_id", "installment_no", F.col("op_date").alias("due_on"), "amount")
     pays = ops.where(F.col("op_kind") == "payment").select("loan_id", F.col("op_date").alias("paid_on"), "amount")
     loans = ops.groupBy("loan_id").agg(F.first("product").alias("product"),
                                        F.min(F.when(F.col("op_kind") == "due", F.col("op_date"))).alias("first_due"))
@@ -61,15 +61,16 @@ def _installments_sql(as_of_values: str) -> str:
     return f"""
 ops AS (SELECT DISTINCT ON (op_id) * FROM loan_operations ORDER BY op_id),
 a AS (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {as_of_values}) v(d)),
-du AS (SELECT a.as_of, loan_id, installment_no, op_date AS due_on, amount,
-         sum(amount) OVER (PARTITION BY a.as_of, loan_id ORDER BY installment_no) AS cum_due
+du AS (SELECT a.as_of, op_id, loan_id, installment_no, op_date AS due_on, amount,
+         sum(amount) OVER (PARTITION BY a.as_of, loan_id ORDER BY installment_no NULLS LAST, op_date, op_id
+                           ROWS UNBOUNDED PRECEDING) AS cum_due
        FROM ops, a WHERE op_kind = 'due'),
 pd AS (SELECT a.as_of, loan_id, op_date AS d, sum(amount) AS amt FROM ops, a
        WHERE op_kind = 'payment' AND op_date <= a.as_of GROUP BY ALL),
 pc AS (SELECT *, sum(amt) OVER (PARTITION BY as_of, loan_id ORDER BY d) AS cp FROM pd),
 tot AS (SELECT as_of, loan_id, arg_max(cp, d) AS total FROM pc GROUP BY ALL),
 st AS (
-  SELECT du.as_of, du.loan_id, du.installment_no, min(pc.d) AS settled_on
+  SELECT du.as_of, du.loan_id, du.op_id, min(pc.d) AS settled_on
   FROM du JOIN pc ON pc.as_of = du.as_of AND pc.loan_id = du.loan_id AND pc.cp >= du.cum_due
   WHERE NOT EXISTS (SELECT 1 FROM pc q WHERE q.as_of = pc.as_of AND q.loan_id = pc.loan_id AND q.d > pc.d
                     AND q.cp < du.cum_due)
@@ -79,7 +80,7 @@ inst AS (
   SELECT du.as_of, du.loan_id, du.installment_no, du.due_on, du.amount,
     least(du.amount, greatest(0, coalesce(tot.total, 0) - (du.cum_due - du.amount)))::DECIMAL(38,4) AS paid,
     st.settled_on
-  FROM du LEFT JOIN tot USING (as_of, loan_id) LEFT JOIN st USING (as_of, loan_id, installment_no)
+  FROM du LEFT JOIN tot USING (as_of, loan_id) LEFT JOIN st USING (as_of, loan_id, op_id)
 ),
 inst2 AS (
   SELECT *, (amount - paid)::DECIMAL(38,4) AS outstanding,
