@@ -70,6 +70,23 @@ def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
 
 
+def average_ranks_of(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Average ranks of several numeric columns in one pass: key plus one rank column per entry.
+
+    The columns are unpivoted to (variable, value), ranked together by one
+    grouped running count, and pivoted back by key with conditional aggregates.
+    """
+    long = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_var"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_e")).select(
+        key, "_e._var", "_e._v")
+    counts = long.groupBy("_var", "_v").agg(F.count("*").alias("_c"))
+    ranked = prefix_sum(counts, "_c", "_v", False, [], ["_var"], out="_cum", inclusive=True)
+    ranks = ranked.select("_var", "_v", (F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias("_r"))
+    joined = long.join(ranks, ["_var", "_v"])
+    return joined.groupBy(key).agg(*[F.max(F.when(F.col("_var") == c, F.col("_r"))).alias(out)
+                                     for c, out in columns.items()])
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation as an aggregate; NULL with zero variance or fewer than two rows."""
     den = F.stddev_pop(x) * F.stddev_pop(y)

@@ -45,13 +45,23 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return out.select(*by, "p", q.alias("q"))
 
 
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Approximate distinct count from a DataSketches HLL sketch (lg_k=14: about 0.8% relative error).
+
+    The sketch is a compact binary buffer, unlike ``approx_count_distinct``, whose
+    buffer holds one field per register word and slows down sharply at small rsd.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def profile_columns(df: DataFrame, exact: bool = True, columns: Sequence[str] | None = None,
-                    accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
+                    accuracy: int = 10000, lg_k: int = 14) -> DataFrame:
     """One row per column: rows, nulls, distinct, min/max as text, and for numbers mean, stddev, quartiles.
 
     Counts, ranges and moments come from one aggregate over the wide table. Exact
     mode counts distinct values and computes quartiles from (column, value)
-    rows; approximate mode uses HyperLogLog++ and a quantile sketch instead.
+    rows; approximate mode uses HLL sketches and a quantile sketch instead.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs = [F.count("*").alias("rows")]
@@ -63,7 +73,8 @@ def profile_columns(df: DataFrame, exact: bool = True, columns: Sequence[str] |
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__sd")]
         if not exact:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"{c}__d"))
+            as_key = F.col(c) if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)) else F.col(c).cast("string")
+            aggs.append(approx_distinct(as_key, lg_k).alias(f"{c}__d"))
             if isinstance(f.dataType, NUMERIC):
                 aggs.append(F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"))
     wide = df.agg(*aggs)

@@ -134,10 +134,11 @@ FROM u JOIN r USING (product_id) JOIN m USING (product_id)
 XYZ_START, XYZ_END, XYZ_MONTHS = "2023-01-01", "2025-01-01", 24
 
 
-def _xyz(lines: DataFrame) -> DataFrame:
+def _xyz(lines: DataFrame, items: list[str] | None = None) -> DataFrame:
     in_range = lines.filter((F.col("sold_at") >= F.lit(XYZ_START).cast("timestamp"))
                             & (F.col("sold_at") < F.lit(XYZ_END).cast("timestamp")))
-    return xyz_classes(in_range, "product_id", signed("qty"), F.trunc(F.to_date("sold_at"), "month"), XYZ_MONTHS)
+    return xyz_classes(in_range, items or ["product_id"], signed("qty"), F.trunc(F.to_date("sold_at"), "month"),
+                       XYZ_MONTHS)
 
 
 def xyz_demand_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,15 @@ def xyz_demand_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return _xyz(read_current_lines(spark, data_dir))
 
 
+def xyz_by_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """XYZ class of each product inside each pharmacy from its monthly net units over 2023-2024.
+
+    Store-level stability is what replenishment decides on: a product steady
+    chain-wide can be erratic in one store.
+    """
+    return _xyz(read_current_lines(spark, data_dir), ["store_id", "product_id"])
+
+
 XYZ_DEMAND_STABILITY_SQL = f"""
 WITH {CURRENT_LINES_SQL},
 monthly AS (
@@ -163,6 +173,24 @@ FROM s
 """
 
 
+XYZ_BY_PHARMACY_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+monthly AS (
+  SELECT store_id, product_id, date_trunc('month', timezone('UTC', sold_at)) AS m,
+         sum(CASE WHEN is_return THEN -qty ELSE qty END) AS q
+  FROM current_lines
+  WHERE timezone('UTC', sold_at) >= TIMESTAMP '2023-01-01' AND timezone('UTC', sold_at) < TIMESTAMP '2025-01-01'
+  GROUP BY ALL
+),
+s AS (SELECT store_id, product_id, sum(q) AS s, sum(q * q) AS s2 FROM monthly GROUP BY ALL)
+SELECT store_id, product_id, 24 AS periods, s::DECIMAL(38,3) AS total_units, s::DOUBLE / 24 AS mean_units,
+  CASE WHEN s > 0 THEN sqrt(greatest((24 * s2 - s * s)::DOUBLE, 0)) / s::DOUBLE END AS cv,
+  CASE WHEN s <= 0 THEN 'Z' WHEN 24 * s2 - s * s <= 0.01 * s * s THEN 'X'
+       WHEN 24 * s2 - s * s <= 0.0625 * s * s THEN 'Y' ELSE 'Z' END AS xyz_class
+FROM s
+"""
+
+
 def abc_xyz_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ABC-XYZ cell with the cell's product count and revenue share."""
     lines = read_current_lines(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.columns import ratio
 from bizmetrics.operators import activity as A
+from bizmetrics.operators.explore import approx_distinct
 from bizmetrics.operators.forecast import day_range
 from bizmetrics.operators.sessions import gap_sessions
 from bizmetrics.sources.portal import read_events, read_learners, user_days
@@ -56,9 +57,8 @@ SELECT yd.day, coalesce(dau, 0) AS dau, coalesce(events, 0) AS events FROM yd LE
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct active learners per day (HyperLogLog++, 1% relative deviation)."""
-    per_day = _year_events(spark, data_dir).groupBy("day").agg(
-        F.approx_count_distinct("user_id", 0.01).alias("dau_approx"))
+    """Sketch-based distinct active learners per day (HLL sketches, under 1% typical relative error)."""
+    per_day = _year_events(spark, data_dir).groupBy("day").agg(approx_distinct("user_id").alias("dau_approx"))
     return A.fill_calendar(per_day, day_range(spark, YEAR_START, YEAR_END), ["day"], ["dau_approx"])
 
 
@@ -217,7 +217,7 @@ def activity_performance_correlation(spark: SparkSession, data_dir: str) -> Data
         F.sum(F.when(attempt, 1).otherwise(0)).alias("_attempts"),
         F.sum(F.when(attempt & F.col("passed"), 1).otherwise(0)).alias("_passed"))
     users = per_user.where(F.col("_attempts") > 0).withColumn("y", F.col("_passed") / F.col("_attempts"))
-    ranked = A.average_ranks(A.average_ranks(users, "x", "rx"), "y", "ry")
+    ranked = A.average_ranks_of(users, "user_id", {"x": "rx", "y": "ry"})
     stats = users.agg(F.count("*").alias("users"), A.pearson("x", "y").alias("pearson"))
     spearman = ranked.agg(A.pearson("rx", "ry").alias("spearman"))
     return stats.crossJoin(spearman).select("users", "pearson", "spearman")

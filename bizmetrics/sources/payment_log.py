@@ -32,38 +32,34 @@ KEY_FORMATS = {
 PAYMENT_COLUMNS = ["payment_id", "payer_id", "ts", "amount", "currency", "merchant", "method", "status", "host"]
 
 
-def _value(rest: Column, key: str) -> Column:
-    """The value of ``key`` in a space-separated key=value list, or NULL when absent."""
-    return F.nullif(F.regexp_extract(rest, rf"(?:^| ){key}=(\S*)", 1), F.lit(""))
-
-
 def parse_payment_lines(log: DataFrame) -> DataFrame:
     """Classify each log line: payment-like lines get the typed fields and ``valid``.
 
     Returns the input columns with ``is_payment_like`` (INFO payment lines),
-    ``valid`` and the typed payment columns (NULL unless valid).
+    ``valid`` and the typed payment columns, which are meaningful only when
+    ``valid``. Typed columns are plain casts of the extracted text rather than
+    values guarded by the validity test, so each regular expression runs once per
+    line instead of once per output column.
     """
     line = F.col("line")
-    head = F.regexp_extract(line, PAYMENT_PREFIX, 1)
-    rest = F.regexp_extract(line, PAYMENT_PREFIX, 2)
-    d = log.withColumn("_ts_text", F.nullif(head, F.lit(""))).withColumn("_rest", rest)
-    values = {k: _value(F.col("_rest"), k) for k in KEY_FORMATS}
-    ok = F.col("_ts_text").isNotNull() & F.col("_rest").rlike(PAIRS)
-    for k, fmt in KEY_FORMATS.items():
-        ok = ok & F.coalesce(values[k].rlike(fmt), F.lit(False))
+    d = log.select(*log.columns, F.regexp_extract(line, PAYMENT_PREFIX, 1).alias("_ts_text"),
+                   F.regexp_extract(line, PAYMENT_PREFIX, 2).alias("_rest"))
+    d = d.select(*log.columns, "_ts_text", "_rest",
+                 *[F.regexp_extract("_rest", rf"(?:^| ){k}=(\S*)", 1).alias(f"_k_{k}") for k in KEY_FORMATS])
     ts = F.try_to_timestamp(F.col("_ts_text"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    ok = ok & ts.isNotNull()
-    d = d.withColumn("is_payment_like", line.contains(" INFO payment")).withColumn("valid", ok)
+    ok = (F.col("_ts_text") != "") & F.col("_rest").rlike(PAIRS)
+    for k, fmt in KEY_FORMATS.items():
+        ok = ok & F.col(f"_k_{k}").rlike(fmt)
     return d.select(
-        *log.columns, "is_payment_like", "valid",
-        F.when(ok, values["id"].cast("bigint")).alias("payment_id"),
-        F.when(ok, values["user"].cast("bigint")).alias("payer_id"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, values["amount"].cast(MONEY)).alias("amount"),
-        F.when(ok, values["currency"]).alias("currency"),
-        F.when(ok, values["merchant"]).alias("merchant"),
-        F.when(ok, values["method"]).alias("method"),
-        F.when(ok, values["status"]).alias("status"))
+        *log.columns, line.contains(" INFO payment").alias("is_payment_like"), (ok & ts.isNotNull()).alias("valid"),
+        F.col("_k_id").try_cast("bigint").alias("payment_id"),
+        F.col("_k_user").try_cast("bigint").alias("payer_id"),
+        ts.alias("ts"),
+        F.col("_k_amount").try_cast(MONEY).alias("amount"),
+        F.col("_k_currency").alias("currency"),
+        F.col("_k_merchant").alias("merchant"),
+        F.col("_k_method").alias("method"),
+        F.col("_k_status").alias("status"))
 
 
 def payments(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,3 +97,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected drop lines with the raw text and the reason, for manual review."""
     return parsed.where(F.col("reason").isNotNull()).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "arrived_at", "line", "reason")
+
+
+def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
+    """Drop files on storage as drop lines (file_name, line_no, line, arrived_at).
+
+    Each file is read whole and split into its lines, so every line keeps its
+    position; the file's modification time is its arrival time. A drop file is
+    one pharmacy's export, which bounds the size of a row.
+    """
+    files = spark.read.schema("value string").text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value"))
+    body = F.regexp_replace("value", "\n$", "")
+    lines = files.select("file_name", "arrived_at", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "arrived_at")

@@ -15,6 +15,7 @@ from conftest import assert_same
     (A.abc_by_pharmacy, A.ABC_BY_PHARMACY_SQL),
     (A.abc_multi_measure, A.ABC_MULTI_MEASURE_SQL),
     (A.xyz_demand_stability, A.XYZ_DEMAND_STABILITY_SQL),
+    (A.xyz_by_pharmacy, A.XYZ_BY_PHARMACY_SQL),
     (A.abc_xyz_matrix, A.ABC_XYZ_MATRIX_SQL),
     (A.category_structure, A.CATEGORY_STRUCTURE_SQL),
     (A.product_store_grid, A.PRODUCT_STORE_GRID_SQL),

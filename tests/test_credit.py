@@ -22,9 +22,9 @@ def test_matches_reference_sql(spark, duck, sf01, job, sql):
 
 def test_worked_example(spark):
     d = dt.date
-    dues = spark.createDataFrame([(1, k, due, Decimal(100)) for k, due in
+    dues = spark.createDataFrame([(10 + k, 1, k, due, Decimal(100)) for k, due in
                                   [(1, d(2024, 1, 31)), (2, d(2024, 2, 29)), (3, d(2024, 3, 31))]],
-                                 "loan_id long, installment_no int, due_on date, amount decimal(18,4)")
+                                 "op_id long, loan_id long, installment_no int, due_on date, amount decimal(18,4)")
     pays = spark.createDataFrame([(1, d(2024, 1, 31), Decimal(150)), (1, d(2024, 3, 5), Decimal(50))],
                                  "loan_id long, paid_on date, amount decimal(18,4)")
     as_of = spark.createDataFrame([(d(2024, 4, 10),)], "as_of date")
@@ -36,8 +36,8 @@ def test_worked_example(spark):
 
 def test_reversal_unsettles(spark):
     d = dt.date
-    dues = spark.createDataFrame([(1, 1, d(2024, 1, 31), Decimal(100))],
-                                 "loan_id long, installment_no int, due_on date, amount decimal(18,4)")
+    dues = spark.createDataFrame([(11, 1, 1, d(2024, 1, 31), Decimal(100))],
+                                 "op_id long, loan_id long, installment_no int, due_on date, amount decimal(18,4)")
     pays = spark.createDataFrame([(1, d(2024, 1, 20), Decimal(100)), (1, d(2024, 2, 10), Decimal(-100)),
                                   (1, d(2024, 3, 1), Decimal(100))], "loan_id long, paid_on date, amount decimal(18,4)")
     as_of = spark.createDataFrame([(d(2024, 4, 1),)], "as_of date")
@@ -54,3 +54,14 @@ def test_allocation_law(spark, sf01):
     j = per_loan.join(paid, "loan_id", "left").fillna(0, ["total"])
     bad = j.where(F.col("paid") != F.least("due", F.greatest(F.lit(0), "total")))
     assert bad.count() == 0
+
+
+def test_unnumbered_due_is_paid_after_numbered_ones(spark):
+    d = dt.date
+    dues = spark.createDataFrame([(11, 1, None, d(2024, 1, 15), Decimal(50)), (12, 1, 1, d(2024, 1, 31), Decimal(100))],
+                                 "op_id long, loan_id long, installment_no int, due_on date, amount decimal(18,4)")
+    pays = spark.createDataFrame([(1, d(2024, 1, 20), Decimal(120))], "loan_id long, paid_on date, amount decimal(18,4)")
+    as_of = spark.createDataFrame([(d(2024, 2, 10),)], "as_of date")
+    rows = {r["installment_no"]: r for r in installment_status(dues, pays, as_of).collect()}
+    assert (rows[1]["paid"], rows[1]["status"]) == (Decimal(100), "paid")
+    assert (rows[None]["paid"], rows[None]["status"]) == (Decimal(20), "overdue")

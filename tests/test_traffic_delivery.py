@@ -13,6 +13,7 @@ from conftest import assert_same
     (D.delivery_current_status, D.DELIVERY_CURRENT_STATUS_SQL),
     (D.delivery_metrics, D.DELIVERY_METRICS_SQL),
     (D.delivery_zone_abc, D.DELIVERY_ZONE_ABC_SQL),
+    (D.courier_performance, D.COURIER_PERFORMANCE_SQL),
 ])
 def test_matches_reference_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
