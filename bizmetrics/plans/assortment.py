@@ -14,7 +14,7 @@ from bizmetrics.operators.abc import classify_totals, xyz_classes
 from bizmetrics.sources.receipts import read_current_lines
 from bizmetrics.sources.tables import read_table
 
-# Reference SQL (DuckDB) shared by the checks below: current receipt lines.
+# Equivalent DuckDB SQL, shared by the tests of the jobs below: current receipt lines.
 CURRENT_LINES_SQL = """
 current_lines AS (
   SELECT * FROM receipt_lines

@@ -56,7 +56,7 @@ def overdue_aging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return aging(inst, book.select("as_of", "loan_id", "product"))
 
 
-# Reference SQL (DuckDB): settlement by direct search over payment days.
+# Equivalent DuckDB SQL, for the tests: settlement by direct search over payment days.
 def _installments_sql(as_of_values: str) -> str:
     return f"""
 ops AS (SELECT DISTINCT ON (op_id) * FROM loan_operations ORDER BY op_id),

@@ -23,7 +23,7 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_current_lines(spark, data_dir).select(*PROFILE_COLUMNS), exact=False)
 
 
-# Reference SQL (DuckDB): one SELECT per column, stacked.
+# Equivalent DuckDB SQL, for the tests: one SELECT per column, stacked.
 COLUMN_PROFILE_SQL = f"""
 WITH {CURRENT_LINES_SQL},
 p(column_name, rows, nulls, "distinct", min_value, max_value, mean, stddev, q1, median, q3) AS (

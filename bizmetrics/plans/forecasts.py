@@ -27,7 +27,7 @@ def pharmacy_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("store_id", "day", "forecast")
 
 
-# Reference SQL (DuckDB): a dense zero-filled series and population moments per weekday.
+# Equivalent DuckDB SQL, for the tests: a dense zero-filled series and population moments per weekday.
 PHARMACY_REVENUE_FORECAST_SQL = f"""
 WITH {CURRENT_LINES_SQL},
 s AS (SELECT DISTINCT store_id FROM current_lines),

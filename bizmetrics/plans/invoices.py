@@ -34,7 +34,7 @@ def invoice_lines_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_invoices(_docs(spark, data_dir), os.path.join(root, "invoice_lines"), os.path.join(root, "quarantine"))
 
 
-# Reference SQL (DuckDB): documents, their latest export and the goods lines.
+# Equivalent DuckDB SQL, for the tests: documents, their latest export and the goods lines.
 INVOICE_LINES_SQL = r"""
 dl AS (
   SELECT doc_id, exported_at, u.pos - 1 AS pos, u.line

@@ -45,7 +45,7 @@ def balance_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_api_pages(_pages(spark, data_dir), os.path.join(root, "ledger"), os.path.join(root, "unreadable"))
 
 
-# Reference SQL (DuckDB): readable pages, transaction versions and the latest version per id.
+# Equivalent DuckDB SQL, for the tests: readable pages, transaction versions and the latest version per id.
 TRANSACTIONS_SQL = """
 pg AS (SELECT *, json_valid(body) AS okj FROM portal_api_pages),
 good AS (SELECT * FROM pg WHERE http_status = 200 AND okj AND json_type(body, '$.results') = 'ARRAY'),

@@ -48,7 +48,7 @@ def payment_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
                             os.path.join(root, "quarantine"))
 
 
-# Reference SQL (DuckDB): valid payment lines, one per id.
+# Equivalent DuckDB SQL, for the tests: valid payment lines, one per id.
 PAYMENTS_SQL = r"""
 pl AS (
   SELECT host, file_name, line_no, line,

@@ -16,7 +16,7 @@ YEAR_START, YEAR_END = "2024-01-01", "2024-12-31"
 AS_OF = "2024-12-31"
 SESSION_GAP_SECONDS = 30 * 60
 
-# Reference SQL (DuckDB) fragments: cleaned learners and de-duplicated events.
+# Equivalent DuckDB SQL fragments, for the tests: cleaned learners and de-duplicated events.
 LEARNERS_SQL = """
 lrn AS (
   SELECT DISTINCT ON (user_id) user_id, registered_at, nullif(lower(trim(campaign)), '') AS campaign, source,

@@ -33,7 +33,7 @@ FROM current_lines
 
 
 def receipt_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines that break a reference or value rule, with every failed rule listed."""
+    """Current lines that break a foreign-key or value rule, with every failed rule listed."""
     lines = read_current_lines(spark, data_dir).select("receipt_id", "line_no", "product_id", "store_id",
                                                         "amount", "cost", "is_return")
     lines = known_key_flag(lines, read_table(spark, data_dir, "products"), "product_id", "_known_product")
@@ -140,7 +140,7 @@ def receipt_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_drops(current, drops, os.path.join(root, "receipt_lines"), os.path.join(root, "quarantine"))
 
 
-# Reference SQL (DuckDB) for the drop-line rules: parsed lines with an ok flag.
+# Equivalent DuckDB SQL, for the tests, of the drop-line rules: parsed lines with an ok flag.
 DROP_LINES_SQL = r"""
 d AS (
   SELECT file_name, line_no, line, arrived_at,

@@ -1,4 +1,4 @@
-"""Assortment jobs against their reference SQL, plus worked examples of the ABC and XYZ rules."""
+"""Assortment jobs against their equivalent DuckDB SQL, plus worked examples of the ABC and XYZ rules."""
 
 from decimal import Decimal
 
@@ -20,7 +20,7 @@ from conftest import assert_same
     (A.category_structure, A.CATEGORY_STRUCTURE_SQL),
     (A.product_store_grid, A.PRODUCT_STORE_GRID_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

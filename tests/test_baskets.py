@@ -1,4 +1,4 @@
-"""Basket jobs against reference SQL, a brute-force itemset count and the worked example."""
+"""Basket jobs against equivalent DuckDB SQL, a brute-force itemset count and the worked example."""
 
 from collections import Counter
 from itertools import combinations
@@ -17,7 +17,7 @@ from conftest import assert_same
     (P.basket_rules, P.BASKET_RULES_SQL),
     (P.basket_category_pairs, P.BASKET_CATEGORY_PAIRS_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

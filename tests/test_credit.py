@@ -1,4 +1,4 @@
-"""Loan jobs against reference SQL, the worked example and the allocation law."""
+"""Loan jobs against equivalent DuckDB SQL, the worked example and the allocation law."""
 
 import datetime as dt
 from decimal import Decimal
@@ -16,7 +16,7 @@ from conftest import assert_same
     (P.overdue_aging, P.OVERDUE_AGING_SQL),
     (P.overdue_aging_monthly, P.OVERDUE_AGING_MONTHLY_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

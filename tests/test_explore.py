@@ -1,4 +1,4 @@
-"""Profiles, histogram and outliers against reference SQL; approximate profile within its bounds."""
+"""Profiles, histogram and outliers against equivalent DuckDB SQL; approximate profile within its bounds."""
 
 from decimal import Decimal
 
@@ -14,7 +14,7 @@ from conftest import assert_same
     (P.amount_histogram, P.AMOUNT_HISTOGRAM_SQL),
     (P.amount_outliers, P.AMOUNT_OUTLIERS_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

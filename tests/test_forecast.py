@@ -1,4 +1,4 @@
-"""Forecast jobs against reference SQL and the closed-form worked example."""
+"""Forecast jobs against equivalent DuckDB SQL and the closed-form worked example."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from bizmetrics.plans import forecasts as P
 from conftest import assert_same
 
 
-def test_pharmacy_forecast_matches_reference_sql(spark, duck, sf01):
+def test_pharmacy_forecast_matches_duckdb_sql(spark, duck, sf01):
     assert_same(P.pharmacy_revenue_forecast(spark, sf01), duck, P.PHARMACY_REVENUE_FORECAST_SQL, float_tol=1e-6)
 
 

@@ -1,4 +1,4 @@
-"""Invoice jobs against reference SQL and the worked example."""
+"""Invoice jobs against equivalent DuckDB SQL and the worked example."""
 
 import datetime as dt
 from decimal import Decimal
@@ -15,7 +15,7 @@ from conftest import assert_same
     (P.invoice_reconciliation, P.INVOICE_RECONCILIATION_SQL),
     (P.invoice_goods_received, P.INVOICE_GOODS_RECEIVED_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Dashboard tables against reference SQL, and the filter law."""
+"""Dashboard tables against equivalent DuckDB SQL, and the filter law."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from conftest import assert_same
     (P.top_products_per_region, P.TOP_PRODUCTS_PER_REGION_SQL),
     (P.filtered_metrics, P.FILTERED_METRICS_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

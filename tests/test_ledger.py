@@ -1,4 +1,4 @@
-"""Balance-API jobs against reference SQL, the ledger worked example and the balance law."""
+"""Balance-API jobs against equivalent DuckDB SQL, the ledger worked example and the balance law."""
 
 import datetime as dt
 from decimal import Decimal
@@ -21,7 +21,7 @@ from conftest import assert_same
     (P.unit_economics, P.UNIT_ECONOMICS_SQL),
     (P.cohort_payback, P.COHORT_PAYBACK_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Payment jobs against reference SQL, parsing edge cases and the forecast's no-look-ahead law."""
+"""Payment jobs against equivalent DuckDB SQL, parsing edge cases and the forecast's no-look-ahead law."""
 
 import datetime as dt
 
@@ -21,7 +21,7 @@ from conftest import assert_same
     (P.payment_forecast, P.PAYMENT_FORECAST_SQL),
     (P.payment_forecast_backtest, P.PAYMENT_FORECAST_BACKTEST_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

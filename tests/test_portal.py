@@ -1,4 +1,4 @@
-"""Portal jobs against reference SQL, the retention worked example, and their laws."""
+"""Portal jobs against equivalent DuckDB SQL, the retention worked example, and their laws."""
 
 import datetime as dt
 
@@ -32,7 +32,7 @@ from conftest import assert_same
     (P.learner_engagement, P.LEARNER_ENGAGEMENT_SQL),
     (P.corporate_client_report, P.CORPORATE_CLIENT_REPORT_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 

@@ -18,7 +18,7 @@ from conftest import assert_same
     (P.sales_mart_daily, P.SALES_MART_DAILY_SQL),
     (P.receipt_batch_load, P.RECEIPT_BATCH_LOAD_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 
@@ -73,3 +73,19 @@ def test_merge_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == [("k1", 2, "cur"), ("k2", 2, "b"), ("k3", 1, "b")]
     twice = merge_increment(once, batch, ["k"], ["v"])
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_read_drop_files_round_trip(spark, tmp_path):
+    # Made-up drop file for the test: header, a BOM-free good line, a CR-terminated line and a bad date.
+    text = ("receipt_id,line_no,product_id,store_id,customer_id,sold_at,qty,amount,cost,is_return\n"
+            "7,1,100,3,,2025-01-02 08:05:21,1,10.50,7.00,false\n"
+            "7,2,101,3,9,2025-01-02 08:05:21,2,21.00,,TRUE\r\n"
+            "7,3,102,3,9,02.01.2025 08:05,1,5.00,3.00,false\n")
+    path = tmp_path / "drop.csv"
+    path.write_text(text, encoding="utf-8")
+    lines = D.read_drop_files(spark, str(path))
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    parsed = {r["line_no"]: r for r in D.parse_drop_lines(lines).collect()}
+    assert parsed[2]["reason"] is None and parsed[3]["reason"] is None and parsed[3]["is_return"] is True
+    assert parsed[4]["reason"] == "bad sold_at"
+    assert all(r["file_name"] == "drop.csv" for r in lines.collect())

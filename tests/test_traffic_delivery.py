@@ -1,4 +1,4 @@
-"""Traffic and delivery jobs against reference SQL."""
+"""Traffic and delivery jobs against equivalent DuckDB SQL."""
 
 import pytest
 
@@ -15,5 +15,5 @@ from conftest import assert_same
     (D.delivery_zone_abc, D.DELIVERY_ZONE_ABC_SQL),
     (D.courier_performance, D.COURIER_PERFORMANCE_SQL),
 ])
-def test_matches_reference_sql(spark, duck, sf01, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
