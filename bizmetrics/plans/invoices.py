@@ -81,7 +81,7 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = heads.join(sums, "doc_id", "left").join(I.stated_totals(docs), "doc_id", "left")
     line_qty = F.coalesce("_q", F.lit(0)).cast(SUM_QTY)
     line_amount = F.coalesce("_a", F.lit(0)).cast(SUM_MONEY)
-    status = (F.when(F.col("stated_qty").isNull() & F.col("stated_amount").isNull(), "missing_total")
+    status = (F.when(F.col("has_total").isNull(), "missing_total")
               .when((F.col("stated_qty") == line_qty) & (F.col("stated_amount") == line_amount), "matched")
               .otherwise("mismatched"))
     return out.select("doc_id", "invoice_no", "store_id", F.coalesce("_lines", F.lit(0)).cast("int").alias("lines"),
@@ -95,7 +95,7 @@ s AS (SELECT doc_id, count(*) AS n, sum(qty) AS q, sum(amount) AS a FROM gl GROU
 has_total AS (SELECT DISTINCT doc_id FROM fl WHERE trim(f[1]) = 'Итого')
 SELECT cd.doc_id, invoice_no, store_id, coalesce(n, 0)::INT AS lines, coalesce(q, 0)::DECIMAL(38,3) AS line_qty,
   coalesce(a, 0)::DECIMAL(38,4) AS line_amount, stated_qty, stated_amount,
-  CASE WHEN stated_qty IS NULL AND stated_amount IS NULL THEN 'missing_total'
+  CASE WHEN cd.doc_id NOT IN (SELECT doc_id FROM has_total) THEN 'missing_total'
        WHEN stated_qty = coalesce(q, 0) AND stated_amount = coalesce(a, 0) THEN 'matched' ELSE 'mismatched' END AS status
 FROM cd LEFT JOIN s USING (doc_id) LEFT JOIN tl USING (doc_id)
 """

@@ -80,10 +80,11 @@ def goods_lines(docs: DataFrame) -> DataFrame:
 
 
 def stated_totals(docs: DataFrame) -> DataFrame:
-    """The first total line of each document: doc_id, stated_qty, stated_amount."""
+    """The first total line of each document: doc_id, stated_qty, stated_amount, has_total (always true)."""
     f = _fields(document_lines(docs))
     tot = f.where(F.trim(F.try_element_at("_f", F.lit(1))) == TOTAL_MARK)
     w = Window.partitionBy("doc_id").orderBy("pos")
     tot = tot.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1)
     return tot.select("doc_id", parse_number(F.try_element_at("_f", F.lit(3)), QTY).alias("stated_qty"),
-                      parse_number(F.try_element_at("_f", F.lit(4)), MONEY).alias("stated_amount"))
+                      parse_number(F.try_element_at("_f", F.lit(4)), MONEY).alias("stated_amount"),
+                      F.lit(True).alias("has_total"))
