@@ -75,7 +75,7 @@ def build_sales_mart(spark: SparkSession, data_dir: str, target: str) -> DataFra
 
     Only the days present in this build are replaced; other days' partitions stay.
     """
-    write_partitioned(sales_mart_daily_frame(spark, data_dir), target, ["day"])
+    write_partitioned(sales_mart_daily_frame(spark, data_dir), target, ["day"], ["store_id", "product_id"])
     mart = spark.read.parquet(target)
     return mart.select(*sales_mart_daily_frame(spark, data_dir).columns)
 

@@ -64,14 +64,18 @@ class VersionedTable:
         return path
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite: rebuilding one day rewrites that day's folder and
-    leaves every other day untouched.
+    leaves every other day untouched. Rows are range-partitioned on the partition
+    columns and then ``spread_by``, so each task writes a few contiguous folders
+    and a large folder is split across several tasks instead of landing in one.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *partition_by, *(spread_by or []))
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -89,3 +89,15 @@ def test_read_drop_files_round_trip(spark, tmp_path):
     assert parsed[2]["reason"] is None and parsed[3]["reason"] is None and parsed[3]["is_return"] is True
     assert parsed[4]["reason"] == "bad sold_at"
     assert all(r["file_name"] == "drop.csv" for r in lines.collect())
+
+
+def test_rebuilding_a_day_replaces_only_that_day(spark, tmp_path):
+    from bizmetrics.sources.sinks import write_partitioned
+    target = str(tmp_path / "mart")
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    first = spark.createDataFrame([(d1, 1, 10), (d1, 2, 20), (d2, 1, 30)], "day date, store_id int, v int")
+    write_partitioned(first, target, ["day"], ["store_id"])
+    rebuilt = spark.createDataFrame([(d2, 1, 99)], "day date, store_id int, v int")
+    write_partitioned(rebuilt, target, ["day"], ["store_id"])
+    rows = sorted((r["day"], r["store_id"], r["v"]) for r in spark.read.parquet(target).collect())
+    assert rows == [(d1, 1, 10), (d1, 2, 20), (d2, 1, 99)]
