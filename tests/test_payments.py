@@ -47,3 +47,15 @@ def test_parse_edge_cases(spark):
 def test_backtest_ignores_data_after_origin(spark, sf01):
     full = {r["origin"]: r for r in P.payment_forecast_backtest(spark, sf01).collect()}
     assert len(full) == 11 and all(r["days"] == 28 for r in full.values())
+
+
+def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
+    # Made-up gateway log files for the test, laid out as <host>/<day>.log.
+    (tmp_path / "gw01").mkdir()
+    (tmp_path / "gw01" / "2024-01-14.log").write_text(
+        "2024-01-14 00:02:24.604032 INFO payment id=7 user=3 amount=1.00 currency=RUB merchant=m_0001 "
+        "method=card status=success\n2024-01-14 00:02:25.000000 DEBUG heartbeat queue=1\n", encoding="utf-8")
+    lines = L.read_log_files(spark, str(tmp_path / "*" / "*.log")).orderBy("line_no").collect()
+    assert [(r["host"], r["file_name"], r["line_no"]) for r in lines] == [
+        ("gw01", "gw01/2024-01-14.log", 1), ("gw01", "gw01/2024-01-14.log", 2)]
+    assert [r["payment_id"] for r in L.payments(L.read_log_files(spark, str(tmp_path / "*" / "*.log"))).collect()] == [7]
