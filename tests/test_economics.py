@@ -1,0 +1,18 @@
+"""Unit-economics scenarios: the profit formula and default multipliers."""
+
+import pytest
+
+from bizmetrics.operators.economics import scenario_profit
+
+
+def test_scenario_profit(spark):
+    cohorts = spark.createDataFrame([("2024-01", 1000.0, 0.1, 2.0, 500.0, 300.0, 20000.0)],
+                                    "cohort string, users double, conversion double, orders_per_buyer double, "
+                                    "aov double, order_cost double, spend double")
+    scenarios = spark.createDataFrame([("base", 1.0, 1.0), ("cheaper_ads", 1.0, 0.5), ("more_users", 1.2, 1.2)],
+                                      "scenario string, users_x double, spend_x double")
+    got = {r["scenario"]: r["profit"] for r in scenario_profit(cohorts, scenarios).collect()}
+    # 1000 * 0.1 * 2 * (500 - 300) - 20000 = 20000
+    assert got["base"] == pytest.approx(20000.0)
+    assert got["cheaper_ads"] == pytest.approx(30000.0)
+    assert got["more_users"] == pytest.approx(24000.0)
