@@ -103,11 +103,14 @@ def split_words(block: Block, lower: bool = False) -> Words:
     last[tails] = inside[tails]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
-    return Words(doc, start, end, _word_keys(data, start, end, lower))
+    return Words(doc, start, end, span_keys(data, start, end, lower))
 
 
-def _word_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
-    """Polynomial hashes from prefix sums, slab by slab so that the arrays stay in cache."""
+def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
+    """A hash of the bytes in each span; spans are in order and do not overlap.
+
+    Polynomial hashes from prefix sums, slab by slab so that the arrays stay in cache.
+    """
     key = np.empty(len(start), dtype=np.uint64)
     inverse = pow(_BASE, -1, 1 << 64)
     i = 0
