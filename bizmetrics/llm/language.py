@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text becomes a vector of hashed two- and three-byte n-grams of its lower-cased
+A text becomes a vector of hashed two- and three-byte n-grams of its words in lower-cased
 UTF-8, weighted by TF-IDF and scaled to length one. The training texts of each
 language are clustered by cosine, so a language that is written in several ways has
 several centroids. A text gets the language of the nearest centroid, and is
@@ -25,8 +25,11 @@ SAMPLE = 1000             # texts of each language to learn from
 SHARPNESS = 12.0          # how fast the score rises with the lead of the nearest language
 REJECTED = 0.002          # share of training texts that lie beyond the accepted distance
 
+#: Letters A-Z and accented Latin capitals (by their second byte) as small ones, all other ASCII as spaces.
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
+_LOWER[0x80:0x9F] += 32
+_LOWER[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
 
 class Centroids(NamedTuple):
@@ -43,10 +46,12 @@ def _counts(block: Block) -> np.ndarray:
     data = _LOWER[block.data]
     doc = np.repeat(np.arange(n), np.diff(block.offsets))
     total = np.zeros(n * dim, dtype=np.float32)
-    grams = data
+    grams, apart = data, data == 32
     for size in (2, 3):
         grams = (grams[:-1] << np.uint32(8)) | data[size - 1:] if len(data) >= size else grams[:0]
         whole = doc[:len(grams)] == doc[size - 1:] if len(grams) else np.zeros(0, dtype=bool)
+        for i in range(size - 1):
+            whole &= ~(apart[i:i + len(whole)] & apart[i + 1:i + 1 + len(whole)])
         cell = ((grams + np.uint32(size << 24)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - LOG2_DIM)
         total += np.bincount((doc[:len(grams)] * dim + cell)[whole], minlength=n * dim)
     return total.reshape(n, dim)

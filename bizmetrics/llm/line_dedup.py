@@ -70,3 +70,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return (joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
             .select(*docs.columns, "removed_lines"))
+
+
+def deduplicated(docs: DataFrame) -> DataFrame:
+    """docs with their columns, without later copies of passages.
+
+    n_chars, where there is such a column, follows the text. Documents that lose their
+    last word go; those that had none before stay.
+    """
+    cleaned = without_repeated_lines(docs).where((F.size("removed_lines") == 0) | has_word(F.col("text"))).drop("removed_lines")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned

@@ -88,10 +88,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least = np.minimum.reduceat(hashed, offsets[:-1][full])
                 values[:, k] = (least >> np.uint64(8)).astype(np.int64) + (k << 56)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(block.first, len(size)), pa.array(size),
+                [batch["doc_id"].slice(block.first, len(size)), batch["text_key"].slice(block.first, len(size)), pa.array(size),
                  pa.array(as_signed(_set_ids(hashes, offsets))),
                  list_column(values.ravel(), np.concatenate(([0], np.cumsum(full * COORDINATES))))],
-                names=["doc_id", "n_shingles", "set_id", "signature"])
+                names=["doc_id", "text_key", "n_shingles", "set_id", "signature"])
 
 
 def _sets_of(wanted: np.ndarray):
@@ -211,27 +211,41 @@ def _links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     return links.unionByName(more.select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of docs (doc_id, text, ...).
-
-    Documents are linked when their shingle sets share `similarity` percent of
-    their union; component_id is the smallest doc_id reachable over links and kept
-    marks that document. A text of fewer than five words is one shingle. A null or
-    blank text has no shingles and is linked with nothing. Rows that repeat a
-    doc_id are judged by their own texts. A null doc_id stays null and never names
-    a component that holds another id.
-    """
+def _judged(docs: DataFrame, similarity: int) -> DataFrame:
+    """near_duplicates() with text_key, a hash of each text."""
     docs = docs.select("doc_id", "text")
-    signed = written(docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, set_id bigint, signature array<bigint>"),
-                     "signatures")
+    signed = written(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        _sign, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, signature array<bigint>"), "signatures")
     groups = connected_components(_links(docs, signed, similarity)).withColumnRenamed("node", "set_id")
-    plain = signed.select("doc_id", "n_shingles", "set_id")
+    plain = signed.drop("signature")
     # A class of equal sets is a group even without a link to another set.
     least = plain.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     classes = least.join(groups, "set_id", "left").where("n > 1 or component is not null")
     classes = written(classes.select("set_id", "least", F.coalesce("component", "set_id").alias("component")), "classes")
     names = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classes.join(names, "component").select("set_id", "component_id")
+    kept = F.col("component_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     return (plain.join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .withColumn("kept", kept))
+
+
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each row of docs (doc_id, text, ...).
+
+    Documents are linked when their shingle sets share `similarity` percent of
+    their union; component_id is the smallest doc_id reachable over links and kept
+    marks that document. A text of fewer than five words is one shingle. A null or
+    blank text has no shingles and is linked with nothing. Rows that repeat a
+    doc_id are judged by their own texts. A document without a doc_id gets the
+    component of those it is linked with and is kept only if none of them has a doc_id.
+    """
+    return _judged(docs, similarity).drop("text_key")
+
+
+def deduplicated(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """docs with their columns, reduced to one document of each group; equal rows become one."""
+    gone = (_judged(docs, similarity).where("not kept")
+            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key")).distinct())
+    rest = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left_anti")
+    return rest.dropDuplicates(["doc_id", "text"])

@@ -174,3 +174,10 @@ def judged(docs: DataFrame) -> DataFrame:
     result = placed.unionByName(alone)
     return result.select(*own, *[c for c in result.columns if c not in own]).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True)))
+
+
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of docs that judged() keeps, with their columns as they are."""
+    verdicts = judged(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("_text_key")))
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("_id"), "_text_key").distinct()
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left_anti")
