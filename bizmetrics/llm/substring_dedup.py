@@ -173,13 +173,15 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     """(row_key, first, last): ranges of byte positions where a repeated LENGTH-byte string starts."""
     counts = docs.select("text").mapInArrow(_anchors, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
     runs = written(_repeated_runs(docs, membership_bits(counts.where("n > 1"), "anchor")), "runs")
-    texts = written(runs.groupBy("anchor", "run_text").agg(F.count("*").alias("copies")), "run-texts")
-    whole = runs.join(texts.where("copies > 1"), ["anchor", "run_text"]).select("row_key", "first", "last")
+    # One of the runs stands for all with its text; all three values come from the same row.
+    texts = written(runs.groupBy("anchor", "run_text").agg(
+        F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("row_key", "first", "last")]), "run-texts")
+    whole = (runs.join(texts.where("copies > 1").select("anchor", "run_text"), ["anchor", "run_text"])
+             .select("row_key", "first", "last"))
 
     edges = (texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("copies").alias("least"))
              .where("texts > 1 and least = 1").select("anchor", "texts"))
-    chosen = (runs.join(texts.join(edges, "anchor"), ["anchor", "run_text"]).dropDuplicates(["anchor", "run_text"]))
-    chosen = written(chosen, "edge-runs")
+    chosen = written(texts.join(edges, "anchor"), "edge-runs")
     sources = passing(docs.select("row_key", "text"), "row_key", membership_bits(chosen, "row_key"))
     pieces = written(chosen.join(sources.dropDuplicates(["row_key"]), "row_key")
                      .select("row_key", "first", "anchor", "copies", "texts",
