@@ -94,8 +94,8 @@ def learn(docs: DataFrame, training: Column, sample: int = SAMPLE) -> Centroids
     centres, owner = np.vstack(groups), np.repeat(np.arange(len(names)), [len(g) for g in groups])
     near = vectors @ centres.T
     nearest = near.argmax(axis=1)
-    least = np.array([np.quantile(near[nearest == j, j], REJECTED) if (nearest == j).any() else 0 for j in range(len(centres))])
-    return Centroids(names, owner, centres.astype(np.float32), idf, least)
+    least = np.array([np.quantile(near[nearest == j, j], REJECTED) if (nearest == j).any() else 1 for j in range(len(centres))])
+    return Centroids(names, owner, centres.astype(np.float32), idf, np.maximum(least, 0.01))
 
 
 def _has_letter(block: Block, texts: pa.Array) -> np.ndarray:

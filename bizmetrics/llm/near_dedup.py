@@ -120,7 +120,7 @@ def _similar(common: Column, size_a: Column, size_b: Column, similarity: int) ->
     return (100 + similarity) * common >= similarity * (size_a + size_b)
 
 
-def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+def _across(stars: DataFrame, groups: DataFrame, signatures: DataFrame, similarity: int) -> DataFrame:
     """Pairs of a star's members that lie in different groups and may still be similar.
 
     stars holds, for each centre and member, the member's size, how many shingles it
@@ -129,6 +129,7 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
     their common parts, plus what they share of the rest. So a similar pair either
     meets in the rest, where it must share so much that a prefix of the rest, in one
     order for all, suffices; or both are so small that the common part alone can do.
+    Either way the pair has to agree in MATCHES coordinates.
     """
     parts = groups.select(F.col("node").alias("member"), F.col("component").alias("part"))
     members = stars.join(parts, "member", "left").withColumn("part", F.coalesce("part", "member"))
@@ -143,31 +144,33 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
              .agg(F.collect_set("shingle").alias("moved")))
     members = written(
         members.join(moved, ["centre", "member"], "left")
+        .join(signatures.select(F.col("set_id").alias("member"), "signature"), "member")
         .withColumn("moved", F.coalesce("moved", F.array().cast("array<bigint>")))
-        .select("centre", "member", "part", "size", (F.col("common") + F.size("moved")).alias("common"),
+        .select("centre", "member", "part", "signature", "size", (F.col("common") + F.size("moved")).alias("common"),
                 F.array_sort(F.array_except("rest", "moved")).alias("rest"))
         .withColumn("missing", F.ceil(F.col("size") * similarity / 100) - F.col("common")), "members")
 
     prefix = (members.where("size(rest) >= greatest(1, missing)")
-              .select("centre", "member", "part",
+              .select("centre", "member", "part", "signature",
                       F.explode(F.expr("slice(rest, 1, cast(size(rest) - greatest(1, missing) + 1 as int))")).alias("shingle")))
-    in_rest = (prefix.withColumnsRenamed({"member": "a", "part": "part_a"})
-               .join(prefix.withColumnsRenamed({"member": "b", "part": "part_b"}), ["centre", "shingle"])
-               .where("part_a < part_b").select("a", "b"))
+    agree = F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES
+    in_rest = (prefix.withColumnsRenamed({"member": "a", "part": "part_a", "signature": "signature_a"})
+               .join(prefix.withColumnsRenamed({"member": "b", "part": "part_b", "signature": "signature_b"}), ["centre", "shingle"])
+               .where("part_a < part_b").where(agree).select("a", "b"))
 
     def step(size: Column) -> Column:
         return F.floor(F.log(size) / F.log(F.lit(1.05))).cast("int")
 
     largest = (100 + similarity) / similarity * F.col("common") - F.col("size")
-    able = members.where("missing <= 0").select("centre", "member", "part", "common", "size")
+    able = members.where("missing <= 0").select("centre", "member", "part", "signature", "common", "size")
     in_common = (able.where(largest >= F.col("size") * similarity / 100)
-                 .withColumn("step", F.explode(F.sequence(step(F.col("size") * similarity / 100), step(largest))))
-                 .toDF("centre", "a", "part_a", "common_a", "size_a", "step")
+                 .withColumn("step", F.explode(F.sequence(step(F.col("size") * similarity / 100), step(F.least(largest, F.col("size"))))))
+                 .toDF("centre", "a", "part_a", "signature_a", "common_a", "size_a", "step")
                  .join(able.withColumn("step", step(F.col("size")))
-                       .toDF("centre", "b", "part_b", "common_b", "size_b", "step"), ["centre", "step"])
-                 .where("part_a != part_b")
+                       .toDF("centre", "b", "part_b", "signature_b", "common_b", "size_b", "step"), ["centre", "step"])
+                 .where("part_a != part_b and (size_b < size_a or (size_b = size_a and b < a))")
                  .where(_similar(F.least("common_a", "common_b"), F.col("size_a"), F.col("size_b"), similarity))
-                 .select("a", "b"))
+                 .where(agree).select("a", "b"))
     return in_rest.union(in_common).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -201,12 +204,7 @@ def _links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
                             _similar(F.col("common"), F.col("size_a"), F.col("size_b"), similarity).alias("linked")), "stars")
     links = stars.where("linked and centre != member").select(F.col("centre").alias("a"), F.col("member").alias("b"))
 
-    def signature(name: str) -> DataFrame:
-        return candidates.select(F.col("set_id").alias(name), F.col("signature").alias(f"signature_{name}"))
-
-    across = (_across(stars, connected_components(links), similarity)
-              .join(signature("a"), "a").join(signature("b"), "b")
-              .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b"))
+    across = _across(stars, connected_components(links), candidates, similarity)
     more = _with_sets(across, sets).where(_similar(F.col("common"), F.col("size_a"), F.col("size_b"), similarity))
     return links.unionByName(more.select("a", "b"))
 
