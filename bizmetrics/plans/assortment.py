@@ -167,8 +167,8 @@ monthly AS (
 s AS (SELECT product_id, sum(q) AS s, sum(q * q) AS s2 FROM monthly GROUP BY product_id)
 SELECT product_id, 24 AS periods, s::DECIMAL(38,3) AS total_units, s::DOUBLE / 24 AS mean_units,
   CASE WHEN s > 0 THEN sqrt(greatest((24 * s2 - s * s)::DOUBLE, 0)) / s::DOUBLE END AS cv,
-  CASE WHEN s <= 0 THEN 'Z' WHEN 24 * s2 - s * s <= 0.01 * s * s THEN 'X'
-       WHEN 24 * s2 - s * s <= 0.0625 * s * s THEN 'Y' ELSE 'Z' END AS xyz_class
+  CASE WHEN s <= 0 THEN 'Z' WHEN 100 * (24 * s2 - s * s) <= s * s THEN 'X'
+       WHEN 16 * (24 * s2 - s * s) <= s * s THEN 'Y' ELSE 'Z' END AS xyz_class
 FROM s
 """
 
@@ -185,8 +185,8 @@ monthly AS (
 s AS (SELECT store_id, product_id, sum(q) AS s, sum(q * q) AS s2 FROM monthly GROUP BY ALL)
 SELECT store_id, product_id, 24 AS periods, s::DECIMAL(38,3) AS total_units, s::DOUBLE / 24 AS mean_units,
   CASE WHEN s > 0 THEN sqrt(greatest((24 * s2 - s * s)::DOUBLE, 0)) / s::DOUBLE END AS cv,
-  CASE WHEN s <= 0 THEN 'Z' WHEN 24 * s2 - s * s <= 0.01 * s * s THEN 'X'
-       WHEN 24 * s2 - s * s <= 0.0625 * s * s THEN 'Y' ELSE 'Z' END AS xyz_class
+  CASE WHEN s <= 0 THEN 'Z' WHEN 100 * (24 * s2 - s * s) <= s * s THEN 'X'
+       WHEN 16 * (24 * s2 - s * s) <= s * s THEN 'Y' ELSE 'Z' END AS xyz_class
 FROM s
 """
 

@@ -34,11 +34,14 @@ def overdue_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans and overdue amount per loan product and age bucket as of 2024-12-31."""
+    """Loans and overdue amount per loan product and age bucket as of 2024-12-31.
+
+    Every loan with instalments counts; one whose first instalment is still to come is current.
+    """
     dues, pays, loans = _operations(spark, data_dir)
     as_of = _as_of(spark, [AS_OF])
     inst = installment_status(dues, pays, as_of)
-    book = loans.crossJoin(F.broadcast(as_of)).where(F.col("first_due") <= F.col("as_of"))
+    book = loans.where("first_due IS NOT NULL").crossJoin(F.broadcast(as_of))
     return aging(inst, book.select("as_of", "loan_id", "product")).drop("as_of")
 
 
@@ -99,13 +102,13 @@ SELECT loan_id, installment_no, due_on, amount, paid, outstanding, settled_on, d
 """
 
 
-def _aging_sql(as_of_values: str, with_as_of: bool) -> str:
+def _aging_sql(as_of_values: str, with_as_of: bool, in_book: str) -> str:
     keys = "as_of, product, bucket" if with_as_of else "product, bucket"
     return f"""
 WITH {_installments_sql(as_of_values)},
 ln AS (SELECT loan_id, any_value(product) AS product, min(op_date) FILTER (WHERE op_kind = 'due') AS first_due
        FROM ops GROUP BY loan_id),
-book AS (SELECT a.as_of, ln.* FROM ln, a WHERE first_due <= a.as_of),
+book AS (SELECT a.as_of, ln.* FROM ln, a WHERE {in_book}),
 pl AS (SELECT as_of, loan_id, max(days_late) FILTER (WHERE status = 'overdue') AS age,
          coalesce(sum(outstanding) FILTER (WHERE status = 'overdue'), 0) AS od FROM inst3 GROUP BY ALL),
 b AS (SELECT book.as_of, book.loan_id, product, od,
@@ -117,5 +120,5 @@ FROM b GROUP BY ALL
 """
 
 
-OVERDUE_AGING_SQL = _aging_sql("('2024-12-31')", False)
-OVERDUE_AGING_MONTHLY_SQL = _aging_sql(", ".join(f"('{d}')" for d in MONTH_ENDS_2024), True)
+OVERDUE_AGING_SQL = _aging_sql("('2024-12-31')", False, "first_due IS NOT NULL")
+OVERDUE_AGING_MONTHLY_SQL = _aging_sql(", ".join(f"('{d}')" for d in MONTH_ENDS_2024), True, "first_due <= a.as_of")

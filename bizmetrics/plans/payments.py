@@ -67,7 +67,7 @@ ok AS (
   SELECT * FROM kv
   WHERE regexp_full_match(r, '[a-z_]+=\S+( [a-z_]+=\S+)*') AND regexp_full_match(k_id, '[0-9]+')
     AND regexp_full_match(k_user, '[0-9]+') AND regexp_full_match(k_amount, '[0-9]+\.[0-9]{2}')
-    AND regexp_full_match(k_cur, '[A-Z]{3}') AND regexp_full_match(k_mer, 'm_[0-9]{4}')
+    AND regexp_full_match(k_cur, '[A-Z]{3}') AND regexp_full_match(k_mer, 'm_[0-9]{4,}')
     AND k_met IN ('card', 'sbp', 'wallet') AND k_st IN ('success', 'declined', 'error')
 ),
 pay AS (

@@ -287,16 +287,19 @@ RETENTION_FULL_SQL = _retention_sql("count(DISTINCT off) FILTER (WHERE off BETWE
 
 
 def campaign_retention_day7(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-1 and day-7 retention per acquisition campaign, over learners registered a week before the report date."""
+    """Day-1 and day-7 retention per acquisition campaign, over learners registered a week before the report date.
+
+    A campaign without such learners keeps its row, with null rates.
+    """
     learners = read_learners(spark, data_dir).select("user_id", "campaign",
                                                      F.to_date("registered_at").alias("cohort"))
     eligible = learners.where(F.date_add("cohort", 7) <= F.lit(AS_OF).cast("date"))
     profile = A.retention_profile(eligible.select("user_id", "cohort"), user_days(read_events(spark, data_dir)),
                                   AS_OF, 7)
     mask = F.col("mask")
-    joined = eligible.select("user_id", "campaign").join(profile, "user_id")
+    joined = learners.join(profile.select("user_id", "mask"), "user_id", "left")
     out = joined.groupBy("campaign").agg(
-        F.count("*").alias("eligible7"),
+        F.count_if(F.date_add("cohort", 7) <= F.lit(AS_OF).cast("date")).alias("eligible7"),
         F.sum(F.when(mask.bitwiseAND(F.lit(2)) != 0, 1).otherwise(0)).cast("bigint").alias("retained1"),
         F.sum(F.when(mask.bitwiseAND(F.lit(128)) != 0, 1).otherwise(0)).cast("bigint").alias("retained7"))
     return out.select("campaign", "eligible7", "retained1", "retained7", ratio("retained1", "eligible7").alias("rate1"),
@@ -305,13 +308,12 @@ def campaign_retention_day7(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAMPAIGN_RETENTION_DAY7_SQL = f"""
 WITH {LEARNERS_SQL}, {EVENTS_SQL},
-c AS (SELECT user_id, campaign, CAST(timezone('UTC', registered_at) AS DATE) AS r FROM lrn
-      WHERE CAST(timezone('UTC', registered_at) AS DATE) + 7 <= DATE '2024-12-31'),
+c AS (SELECT user_id, campaign, CAST(timezone('UTC', registered_at) AS DATE) AS r, r + 7 <= DATE '2024-12-31' AS old FROM lrn),
 a AS (SELECT DISTINCT user_id, day FROM evu)
-SELECT campaign, count(*) AS eligible7,
-  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.r + 1)) AS retained1,
-  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.r + 7)) AS retained7,
-  retained1::DOUBLE / nullif(count(*), 0) AS rate1, retained7::DOUBLE / nullif(count(*), 0) AS rate7
+SELECT campaign, count(*) FILTER (WHERE old) AS eligible7,
+  count(*) FILTER (WHERE old AND EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.r + 1)) AS retained1,
+  count(*) FILTER (WHERE old AND EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.r + 7)) AS retained7,
+  retained1::DOUBLE / nullif(eligible7, 0) AS rate1, retained7::DOUBLE / nullif(eligible7, 0) AS rate7
 FROM c GROUP BY campaign
 """
 

@@ -103,8 +103,10 @@ FROM g LEFT JOIN products p USING (product_id) LEFT JOIN pharmacies s USING (sto
 
 
 def receipt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt drop lines that fail parsing or validation, with the raw line and a reason."""
-    return D.rejected_lines(D.parse_drop_lines(read_table(spark, data_dir, "receipt_drops")))
+    """Write the receipt drop lines that fail parsing or validation as a quarantine table and return it."""
+    table = VersionedTable(spark, os.path.join(scratch_dir(spark, "receipt_quarantine"), "quarantine"))
+    table.write(D.rejected_lines(D.parse_drop_lines(read_table(spark, data_dir, "receipt_drops"))))
+    return table.read()
 
 
 def load_drops(current: DataFrame, drops: DataFrame, table_root: str, quarantine_root: str) -> DataFrame:
@@ -125,11 +127,10 @@ def load_drops(current: DataFrame, drops: DataFrame, table_root: str, quarantine
     quarantine.write(rejected)
 
     table = VersionedTable(spark, table_root)
-    base = table.read() if table.exists() else current.select(*LOADED_COLUMNS)
-    base = base.withColumn("file_line_no", F.lit(0))
+    base = table.read() if table.exists() else current.select(*LOADED_COLUMNS).withColumn("file_line_no", F.lit(0))
     merged = merge_increment(base, D.good_lines(parsed), LINE_KEY, ["loaded_at", "file_line_no"])
-    table.write(merged.select(*LOADED_COLUMNS))
-    return table.read()
+    table.write(merged.select(*LOADED_COLUMNS, "file_line_no"))
+    return table.read().select(*LOADED_COLUMNS)
 
 
 def receipt_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:

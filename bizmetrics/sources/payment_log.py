@@ -24,7 +24,7 @@ KEY_FORMATS = {
     "user": r"^[0-9]+$",
     "amount": r"^[0-9]+\.[0-9]{2}$",
     "currency": r"^[A-Z]{3}$",
-    "merchant": r"^m_[0-9]{4}$",
+    "merchant": r"^m_[0-9]{4,}$",
     "method": r"^(card|sbp|wallet)$",
     "status": r"^(success|declined|error)$",
 }
@@ -47,15 +47,16 @@ def parse_payment_lines(log: DataFrame) -> DataFrame:
     d = d.select(*log.columns, "_ts_text", "_rest",
                  *[F.regexp_extract("_rest", rf"(?:^| ){k}=(\S*)", 1).alias(f"_k_{k}") for k in KEY_FORMATS])
     ts = F.try_to_timestamp(F.col("_ts_text"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    payment_id, payer_id, amount = (F.col(f"_k_{k}").try_cast(t) for k, t in (("id", "bigint"), ("user", "bigint"), ("amount", MONEY)))
     ok = (F.col("_ts_text") != "") & F.col("_rest").rlike(PAIRS)
     for k, fmt in KEY_FORMATS.items():
         ok = ok & F.col(f"_k_{k}").rlike(fmt)
     return d.select(
-        *log.columns, line.contains(" INFO payment").alias("is_payment_like"), (ok & ts.isNotNull()).alias("valid"),
-        F.col("_k_id").try_cast("bigint").alias("payment_id"),
-        F.col("_k_user").try_cast("bigint").alias("payer_id"),
+        *log.columns, line.contains(" INFO payment").alias("is_payment_like"), (ok & ts.isNotNull() & payment_id.isNotNull() & payer_id.isNotNull() & amount.isNotNull()).alias("valid"),
+        payment_id.alias("payment_id"),
+        payer_id.alias("payer_id"),
         ts.alias("ts"),
-        F.col("_k_amount").try_cast(MONEY).alias("amount"),
+        amount.alias("amount"),
         F.col("_k_currency").alias("currency"),
         F.col("_k_merchant").alias("merchant"),
         F.col("_k_method").alias("method"),

@@ -12,15 +12,12 @@ makes the sinks idempotent on top of the checkpointed source offsets.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-_BATCH = re.compile(r"^batch=(\d+)$")
+MARKS = "_versions"
 
 
 def landed_name(copy_id: str, original: str) -> str:
@@ -50,6 +47,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 class BatchTable:
     """A table whose micro-batch versions are partitions ``batch=<n>`` of one Parquet folder.
 
+    An empty file per version, written last, commits it, so a version without rows exists too.
     Writes replace only their own batch partition (dynamic partition overwrite),
     and reads filter on the batch column, so a read is one pruned scan however
     many batches there have been. ``partition_by`` adds partition columns below
@@ -65,15 +63,10 @@ class BatchTable:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        # Dynamic partition overwrite moves a batch folder into place only when its job commits.
-        if not fs.exists(path):
+        marks = jvm.org.apache.hadoop.fs.Path(path, MARKS)
+        if not fs.exists(marks):
             return []
-        out = []
-        for status in fs.listStatus(path):
-            m = _BATCH.match(status.getPath().getName())
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted(int(status.getPath().getName()) for status in fs.listStatus(marks))
 
     def _read(self, schema: T.StructType, cond) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
@@ -103,6 +96,9 @@ class BatchTable:
     def write(self, df: DataFrame, version: int) -> None:
         (df.withColumn("batch", F.lit(version).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *self.partition_by).parquet(self.root))
+        jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{MARKS}/{version}")
+        mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
 
     def exists(self) -> bool:
         return bool(self._committed())

@@ -50,9 +50,13 @@ class ViolationStream:
         self.quarantine.write(L.rejected_payment_lines(log), version)
         parsed = L.parse_payment_lines(log).where(F.col("valid"))
         self.payments.write(parsed.select(*PAYMENT_SCHEMA.fieldNames()), version)
-        touched = parsed.select("payer_id").distinct()
-        history = self.payments.read_all(PAYMENT_SCHEMA, upto=version).join(touched, "payer_id", "left_semi")
-        current = latest_per_key(history, ["payment_id"], ["ts"], tiebreak=["host", "file_name", "line_no"])
+        # A payment can be logged again under another payer, so its earlier payers change as well,
+        # and the newest line of a payment is found before payments are taken by payer.
+        seen = self.payments.read_all(PAYMENT_SCHEMA, upto=version)
+        touched = seen.join(parsed.select("payment_id").distinct(), "payment_id", "left_semi").select("payer_id").distinct()
+        related = seen.join(touched, "payer_id", "left_semi").select("payment_id").distinct()
+        current = latest_per_key(seen.join(related, "payment_id", "left_semi"), ["payment_id"], ["ts"],
+                                 tiebreak=["host", "file_name", "line_no"]).join(touched, "payer_id", "left_semi")
         fresh = rule_breaches(current.where(F.col("status") == "success"))
         prev = self.alerts.read_before(version, ALERT_SCHEMA)
         kept = prev.join(touched, "payer_id", "left_anti") if prev is not None else None
