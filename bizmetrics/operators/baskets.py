@@ -9,11 +9,10 @@ can split a very large basket across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizmetrics.session import checkpoint_root
-
 
 def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct (basket, item) rows, renamed to ``basket`` and ``item``."""
@@ -72,40 +71,41 @@ def association_rules(items: DataFrame, min_count: int = 2, top_k: int = 10) ->
         "lift", F.col("rank").cast("int").alias("rank"))
 
 
-def frequent_itemsets(items: DataFrame, min_support_per_mille: int = 1, max_size: int | None = None) -> DataFrame:
-    """Every item set held by at least ``min_support_per_mille``/1000 of the baskets.
-
-    Level-wise (Apriori): the occurrences of frequent k-sets in each basket are
-    extended by a larger frequent item of the same basket, counted, and kept
-    when frequent. Only frequent sets are ever extended, which loses no result
-    because every subset of a frequent set is frequent. The threshold is an exact
-    integer test: count * 1000 >= per_mille * N.
+def rules_within(items: DataFrame, group: str, min_count: int = 2) -> DataFrame:
+    """Association rules a -> b inside each ``group`` (a store, say), over pairs in ``min_count`` baskets or more.
 
-    Runs one job per level and checkpoints each level to the session's
-    checkpoint folder, so the plan of a deep level does not repeat the earlier ones.
+    ``items`` holds distinct (group, basket, item) rows. All such rules are returned, in both
+    directions; support, confidence and lift count the group's own baskets only.
+    """
+    a, b = (items.select(group, "basket", F.col("item").alias(name)) for name in ("_a", "_b"))
+    pairs = (a.join(b, [group, "basket"]).where("_a < _b").groupBy(group, "_a", "_b").agg(F.count("*").alias("_ab"))
+             .where(F.col("_ab") >= min_count))
+    holding = items.groupBy(group, "item").agg(F.count("*").alias("n"))
+    baskets = items.select(group, "basket").distinct().groupBy(group).agg(F.count("*").cast("double").alias("_all"))
+    counted = (pairs.join(holding.toDF(group, "_a", "_n_a"), [group, "_a"])
+               .join(holding.toDF(group, "_b", "_n_b"), [group, "_b"]).join(baskets, group))
+
+    def rule(antecedent: str, consequent: str) -> Column:
+        return F.struct(F.col(antecedent).alias("antecedent"), F.col(consequent).alias("consequent"),
+                        F.col(f"_n{antecedent}").alias("n"))
+
+    lift = F.col("_all") * F.col("_ab") / (F.col("_n_a").cast("double") * F.col("_n_b"))
+    return (counted.withColumn("_rule", F.explode(F.array(rule("_a", "_b"), rule("_b", "_a"))))
+            .select(group, "_rule.antecedent", "_rule.consequent", F.col("_ab").alias("pair_baskets"),
+                    (F.col("_ab") / F.col("_all")).alias("support"),
+                    (F.col("_ab") / F.col("_rule.n").cast("double")).alias("confidence"), lift.alias("lift")))
+
+
+def frequent_itemsets(items: DataFrame, min_support_per_mille: int = 1) -> DataFrame:
+    """Every item set held by at least ``min_support_per_mille``/1000 of the baskets, found by FP-growth.
+
+    FP-growth takes its threshold as a share in floating point. Half a basket below the
+    exact minimum count is safe from rounding and admits no further set.
     """
-    checkpoint_root(items.sparkSession)
     n_baskets = items.select("basket").distinct().count()
-    threshold = F.col("baskets") * F.lit(1000) >= F.lit(min_support_per_mille * n_baskets)
-
-    singles = item_counts(items).withColumnRenamed("n", "baskets").where(threshold)
-    frequent_items = items.join(singles.select("item"), "item", "left_semi").checkpoint()
-    levels = [singles.select(F.array("item").alias("items"), "baskets")]
-    occ = frequent_items.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
-    size = 1
-    while max_size is None or size < max_size:
-        size += 1
-        ext = frequent_items.select("basket", F.col("item").alias("next"))
-        cand = (occ.join(ext, "basket").where(F.col("next") > F.col("last"))
-                .select("basket", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last")))
-        counts = cand.groupBy("items").agg(F.count("*").alias("baskets")).where(threshold).checkpoint()
-        if counts.isEmpty():
-            break
-        levels.append(counts)
-        occ = cand.join(counts.select("items"), "items", "left_semi").checkpoint()
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select(
-        "items", F.size("items").cast("int").alias("size"), F.col("baskets").alias("receipts"),
-        (F.col("baskets") / F.lit(float(n_baskets))).alias("support"))
+    least = max(1, -(-min_support_per_mille * n_baskets // 1000))
+    baskets = items.groupBy("basket").agg(F.collect_set("item").alias("items"))
+    found = FPGrowth(minSupport=(least - 0.5) / max(1, n_baskets)).fit(baskets).freqItemsets
+    return found.select(
+        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("receipts"),
+        (F.col("freq") / F.lit(float(max(1, n_baskets)))).alias("support"))

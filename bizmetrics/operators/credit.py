@@ -22,8 +22,8 @@ def installment_status(dues: DataFrame, payments: DataFrame, as_of: DataFrame) -
 
     ``dues``: op_id, loan_id, installment_no, due_on, amount. ``payments``: loan_id,
     paid_on, amount (signed; reversals are negative). ``as_of``: one column as_of.
-    Dues are taken in instalment order; a due without a number comes after the
-    numbered ones, by due date. ``op_id`` identifies a due inside the job.
+    Dues are taken by due date, then by instalment number (none last), then by
+    ``op_id``, which identifies a due inside the job.
 
     With P(d) the payments up to day d and D_k the dues 1..k summed:
     paid_k = min(amount_k, max(0, P(as_of) - D_{k-1})); the instalment is settled on
@@ -34,7 +34,7 @@ def installment_status(dues: DataFrame, payments: DataFrame, as_of: DataFrame) -
     """
     loan = ["as_of", "loan_id"]
     d = dues.crossJoin(F.broadcast(as_of))
-    per_loan = Window.partitionBy(*loan).orderBy(F.col("installment_no").asc_nulls_last(), "due_on", "op_id")
+    per_loan = Window.partitionBy(*loan).orderBy("due_on", F.col("installment_no").asc_nulls_last(), "op_id")
     d = d.withColumn("_cum_due", F.sum("amount").over(per_loan.rowsBetween(Window.unboundedPreceding, 0)))
     p = (payments.crossJoin(F.broadcast(as_of)).where(F.col("paid_on") <= F.col("as_of"))
          .groupBy(*loan, "paid_on").agg(F.sum("amount").alias("_day_amount")))

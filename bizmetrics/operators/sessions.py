@@ -71,9 +71,10 @@ def trailing_sums(df: DataFrame, key: str, ts: str, value: str, window_seconds:
     next bucket, where it contributes to sums but is not an output row.
     """
     width = window_seconds * 1_000_000
-    d = df.withColumn("_bk", F.floor(_micros(ts) / F.lit(width))).withColumn("_own", F.lit(True))
-    carry = d.withColumn("_bk", F.col("_bk") + 1).withColumn("_own", F.lit(False))
-    both = d.unionByName(carry)
+    own = F.floor(_micros(ts) / F.lit(width))
+    both = (df.withColumn("_copy", F.explode(F.array(F.struct(own.alias("bk"), F.lit(True).alias("own")),
+                                                     F.struct((own + 1).alias("bk"), F.lit(False).alias("own")))))
+            .withColumn("_bk", F.col("_copy.bk")).withColumn("_own", F.col("_copy.own")).drop("_copy"))
     w = (Window.partitionBy(key, "_bk").orderBy(_micros(ts))
          .rangeBetween(-(width - 1), 0))
     out = (both.withColumn(count_out, F.count("*").over(w))

@@ -56,6 +56,32 @@ FROM r QUALIFY rank <= 10
 """
 
 
+def basket_rules_by_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules inside each pharmacy, since assortments and baskets differ by store format.
+
+    A receipt with lines in two pharmacies gives a basket in each; every pair seen in two baskets counts.
+    """
+    sales = read_current_lines(spark, data_dir).where(~F.col("is_return"))
+    items = (sales.select("store_id", F.col("receipt_id").alias("basket"), F.col("product_id").alias("item"))
+             .dropDuplicates())
+    return B.rules_within(items, "store_id").withColumnRenamed("pair_baskets", "pair_receipts")
+
+
+BASKET_RULES_BY_PHARMACY_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+bi AS (SELECT DISTINCT store_id, receipt_id, product_id FROM current_lines WHERE NOT is_return),
+n AS (SELECT store_id, count(DISTINCT receipt_id)::DOUBLE AS n FROM bi GROUP BY ALL),
+c AS (SELECT store_id, product_id, count(*)::DOUBLE AS k FROM bi GROUP BY ALL),
+p AS (SELECT a.store_id, a.product_id AS antecedent, b.product_id AS consequent, count(*) AS pair_receipts
+      FROM bi a JOIN bi b ON a.store_id = b.store_id AND a.receipt_id = b.receipt_id AND a.product_id <> b.product_id
+      GROUP BY ALL HAVING count(*) >= 2)
+SELECT p.store_id, antecedent, consequent, pair_receipts, pair_receipts / n.n AS support,
+  pair_receipts / ca.k AS confidence, n.n * pair_receipts / (ca.k * cb.k) AS lift
+FROM p JOIN n USING (store_id) JOIN c ca ON ca.store_id = p.store_id AND ca.product_id = antecedent
+JOIN c cb ON cb.store_id = p.store_id AND cb.product_id = consequent
+"""
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sets of any size bought together in at least 0.1% of receipts."""
     out = B.frequent_itemsets(_sale_baskets(spark, data_dir), min_support_per_mille=1)

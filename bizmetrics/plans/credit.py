@@ -65,7 +65,7 @@ def _installments_sql(as_of_values: str) -> str:
 ops AS (SELECT DISTINCT ON (op_id) * FROM loan_operations ORDER BY op_id),
 a AS (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {as_of_values}) v(d)),
 du AS (SELECT a.as_of, op_id, loan_id, installment_no, op_date AS due_on, amount,
-         sum(amount) OVER (PARTITION BY a.as_of, loan_id ORDER BY installment_no NULLS LAST, op_date, op_id
+         sum(amount) OVER (PARTITION BY a.as_of, loan_id ORDER BY op_date, installment_no NULLS LAST, op_id
                            ROWS UNBOUNDED PRECEDING) AS cum_due
        FROM ops, a WHERE op_kind = 'due'),
 pd AS (SELECT a.as_of, loan_id, op_date AS d, sum(amount) AS amt FROM ops, a

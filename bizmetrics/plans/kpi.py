@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizmetrics.functions.columns import SUM_MONEY, month_start, money_sum, qty_sum, signed
+from bizmetrics.functions.columns import SUM_MONEY, month_start, money_sum, qty_sum, sale_only, signed
 from bizmetrics.operators import kpi as K
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
 from bizmetrics.sources.receipts import read_current_lines
@@ -51,10 +51,17 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce("region", F.lit("unknown")).alias("region"),
                         F.coalesce("category", F.lit("unknown")).alias("category"),
                         "receipt_id", "customer_id", "amount", "qty", "is_return"))
-    m = K.sales_measures()
-    measures = {k: m[k] for k in ("revenue", "units", "receipts", "buyers")}
-    out = K.kpi_cube(enriched, ["month", "region", "category"], measures)
-    return out.select("level", "month", "region", "category", "revenue", "units", "receipts", "buyers")
+    # The cube multiplies its input by every grouping and distinct count, so lines are summed
+    # per receipt first. Receipts with returns alone keep their groups but count nowhere.
+    dimensions = ["month", "region", "category"]
+    receipts = enriched.groupBy(*dimensions, "receipt_id", "customer_id").agg(
+        F.sum(sale_only("amount")).alias("revenue"), F.sum(sale_only("qty")).alias("units"),
+        F.bool_or(~F.col("is_return")).alias("sold"))
+    out = K.kpi_cube(receipts, dimensions, {
+        "revenue": money_sum("revenue"), "units": qty_sum("units"),
+        "receipts": F.countDistinct(F.when(F.col("sold"), F.col("receipt_id"))),
+        "buyers": F.countDistinct(F.when(F.col("sold"), F.col("customer_id")))})
+    return out.select("level", *dimensions, "revenue", "units", "receipts", "buyers")
 
 
 KPI_CUBE_SQL = f"""

@@ -14,7 +14,7 @@ from bizmetrics.operators.activity import fill_calendar
 from bizmetrics.operators.forecast import day_range, fit_trend_weekday, forecast_days
 from bizmetrics.operators.payments import chain_summary, payment_chains_of, rule_breaches
 from bizmetrics.operators.sessions import trailing_sums
-from bizmetrics.session import scratch_dir
+from bizmetrics.session import checkpointed, scratch_dir
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.sinks import VersionedTable
 from bizmetrics.sources.tables import read_table
@@ -33,11 +33,15 @@ def _successful(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_payment_log(log: DataFrame, payments_root: str, quarantine_root: str) -> DataFrame:
-    """Write typed payments and the quarantine of unparsable payment lines as new table versions."""
+    """Write typed payments and the quarantine of unparsable payment lines as new table versions.
+
+    Both tables come from one parse of the log, kept in the checkpoint folder.
+    """
     spark = log.sparkSession
-    VersionedTable(spark, quarantine_root).write(L.rejected_payment_lines(log))
+    parsed = checkpointed(L.payment_lines(log))
+    VersionedTable(spark, quarantine_root).write(L.rejected(parsed))
     table = VersionedTable(spark, payments_root)
-    table.write(L.payments(log))
+    table.write(L.latest_payments(parsed))
     return table.read()
 
 
@@ -185,7 +189,8 @@ GROUP BY ALL
 
 def payment_rule_violators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payers breaking the limits (chain length, hourly count, daily total), one row per payer and rule."""
-    return rule_breaches(_successful(spark, data_dir))
+    # Each rule reads the payments again, so the log is parsed once beforehand.
+    return rule_breaches(checkpointed(_successful(spark, data_dir).select("payment_id", "payer_id", "ts", "amount")))
 
 
 PAYMENT_RULE_VIOLATORS_SQL = f"""
@@ -235,30 +240,78 @@ FROM h JOIN m ON isodow(h.day) = m.w CROSS JOIN b
 """
 
 
-def payment_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, RMSE and WAPE of 28-day forecasts fitted only on days up to each month end, January to November."""
-    daily = _daily_amounts(spark, data_dir)
-    # Eleven origins: a fixed, tiny table.
-    origins = spark.range(11).select(
+def _origins(spark: SparkSession) -> DataFrame:
+    """The last day of each month from January to November: eleven rows."""
+    return spark.range(11).select(
         F.last_day(F.add_months(F.lit(YEAR_START).cast("date"), F.col("id").cast("int"))).alias("origin"))
+
+
+def _horizon(origins: DataFrame) -> DataFrame:
+    days = F.sequence(F.date_add("origin", 1), F.date_add("origin", HORIZON_DAYS))
+    return origins.select("origin", F.explode(days).alias("day"))
+
+
+def _trend_forecasts(daily: DataFrame) -> DataFrame:
+    """(origin, day, forecast) of the trend-plus-weekday model fitted on the days up to each origin."""
+    spark = daily.sparkSession
+    origins = _origins(spark)
     data = daily.crossJoin(F.broadcast(origins)).where(F.col("day") <= F.col("origin"))
     calendar = (day_range(spark, YEAR_START, YEAR_END).crossJoin(F.broadcast(origins))
                 .where(F.col("day") <= F.col("origin")))
     coef = fit_trend_weekday(data, ["origin"], calendar, ["origin"], origins, YEAR_START)
-    horizon = origins.select("origin", F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", HORIZON_DAYS)))
-                             .alias("day"))
-    fc = forecast_days(coef, ["origin"], horizon, ["origin"], YEAR_START)
-    actual = fill_calendar(daily, day_range(spark, YEAR_START, YEAR_END), ["day"], ["y"])
-    err = fc.join(actual, "day").withColumn("_e", F.col("forecast") - F.col("y").cast("double"))
-    out = err.groupBy("origin").agg(
+    return forecast_days(coef, ["origin"], _horizon(origins), ["origin"], YEAR_START)
+
+
+def _naive_forecasts(actual: DataFrame) -> DataFrame:
+    """(origin, day, forecast) that repeats the last week up to each origin."""
+    weeks_back = F.ceil(F.datediff("day", "origin") / 7).cast("int")
+    horizon = _horizon(_origins(actual.sparkSession)).withColumn("_seen", F.date_sub("day", weeks_back * 7))
+    seen = actual.select(F.col("day").alias("_seen"), F.col("y").cast("double").alias("forecast"))
+    return horizon.join(seen, "_seen").select("origin", "day", "forecast")
+
+
+def _forecast_errors(forecasts: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors of (keys, day, forecast) against (day, y): keys, days, mae, rmse and wape."""
+    err = forecasts.join(actual, "day").withColumn("_e", F.col("forecast") - F.col("y").cast("double"))
+    out = err.groupBy(*keys).agg(
         F.count("*").cast("int").alias("days"), F.avg(F.abs("_e")).alias("mae"),
         F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
         F.sum(F.abs("_e")).alias("_abs"), F.sum(F.col("y").cast("double")).alias("_y"))
-    return out.select("origin", "days", "mae", "rmse", ratio("_abs", "_y").alias("wape"))
+    return out.select(*keys, "days", "mae", "rmse", ratio("_abs", "_y").alias("wape"))
 
 
-PAYMENT_FORECAST_BACKTEST_SQL = f"""
-WITH {PAYMENTS_SQL},
+def _daily_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Daily amounts of days with payments, written once, and the whole year with zeros."""
+    daily = checkpointed(_daily_amounts(spark, data_dir))
+    return daily, fill_calendar(daily, day_range(spark, YEAR_START, YEAR_END), ["day"], ["y"])
+
+
+def payment_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and WAPE of 28-day forecasts fitted only on days up to each month end, January to November."""
+    daily, actual = _daily_series(spark, data_dir)
+    return _forecast_errors(_trend_forecasts(daily), actual, ["origin"])
+
+
+def payment_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is the forecast worth using? Its backtest errors beside those of repeating the last known week.
+
+    One row per origin and model. mae_to_naive below 1 beats the naive forecast; preferred marks the
+    model with the lower mean MAE over all origins, the naive one on a tie.
+    """
+    daily, actual = _daily_series(spark, data_dir)
+    forecasts = (_trend_forecasts(daily).withColumn("model", F.lit("trend_weekday"))
+                 .unionByName(_naive_forecasts(actual).withColumn("model", F.lit("seasonal_naive"))))
+    errors = checkpointed(_forecast_errors(forecasts, actual, ["origin", "model"]))
+    naive = F.col("model") == "seasonal_naive"
+    base = errors.where(naive).select("origin", F.col("mae").alias("_naive"))
+    best = errors.agg((F.avg(F.when(~naive, F.col("mae"))) < F.avg(F.when(naive, F.col("mae")))).alias("_trend_wins"))
+    return errors.join(base, "origin").crossJoin(F.broadcast(best)).select(
+        "origin", "model", "mae", "rmse", "wape", ratio("mae", "_naive").alias("mae_to_naive"),
+        (F.col("_trend_wins") != naive).alias("preferred"))
+
+
+_BACKTEST_SQL = f"""
+{PAYMENTS_SQL},
 yd AS (SELECT d::DATE AS day FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
 v AS (SELECT CAST(ts AS DATE) AS day, sum(amount)::DOUBLE AS y FROM succ GROUP BY ALL),
 x AS (SELECT yd.day, (yd.day - DATE '2024-01-01')::DOUBLE AS t, isodow(yd.day) AS w, coalesce(v.y, 0) AS y
@@ -269,8 +322,22 @@ m AS (SELECT origin, w, count(*) AS n, avg(t) AS mt, avg(y) AS my, covar_pop(t,
 b AS (SELECT origin, sum(n * cty) / sum(n * vt) AS b FROM m GROUP BY origin),
 f AS (SELECT o.origin, x.day, x.y, greatest(0, m.my - b.b * m.mt + b.b * x.t) AS fc
       FROM o JOIN x ON x.day > o.origin AND x.day <= o.origin + 28
-      JOIN m ON m.origin = o.origin AND m.w = x.w JOIN b ON b.origin = o.origin)
+      JOIN m ON m.origin = o.origin AND m.w = x.w JOIN b ON b.origin = o.origin)"""
+
+PAYMENT_FORECAST_BACKTEST_SQL = f"""
+WITH {_BACKTEST_SQL}
 SELECT origin, count(*)::INT AS days, avg(abs(fc - y)) AS mae, sqrt(avg((fc - y) * (fc - y))) AS rmse,
   sum(abs(fc - y)) / nullif(sum(y), 0) AS wape
 FROM f GROUP BY origin
 """
+
+PAYMENT_FORECAST_COMPARISON_SQL = f"""
+WITH {_BACKTEST_SQL},
+nf AS (SELECT f.origin, f.day, f.y, (SELECT arg_max(p.y, p.day) FROM x p WHERE p.day <= f.origin AND p.w = isodow(f.day)) AS fc FROM f),
+e AS (SELECT 'trend_weekday' AS model, origin, y, fc FROM f UNION ALL SELECT 'seasonal_naive', origin, y, fc FROM nf),
+s AS (SELECT origin, model, avg(abs(fc - y)) AS mae, sqrt(avg((fc - y) * (fc - y))) AS rmse,
+        sum(abs(fc - y)) / nullif(sum(y), 0) AS wape FROM e GROUP BY ALL),
+w AS (SELECT model FROM s GROUP BY model ORDER BY avg(mae), model LIMIT 1)
+SELECT s.origin, s.model, s.mae, s.rmse, s.wape, s.mae / nullif(n.mae, 0) AS mae_to_naive, s.model = w.model AS preferred
+FROM s JOIN s n ON n.origin = s.origin AND n.model = 'seasonal_naive' CROSS JOIN w
+"""

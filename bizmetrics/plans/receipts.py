@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.operators.etl import known_key_flag, merge_increment, sales_mart, validate_rows
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
-from bizmetrics.session import scratch_dir
+from bizmetrics.session import checkpointed, scratch_dir
 from bizmetrics.sources import receipt_drops as D
 from bizmetrics.sources.receipts import LINE_KEY, read_current_lines
 from bizmetrics.sources.sinks import VersionedTable, write_partitioned
@@ -85,8 +85,7 @@ def sales_mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales_mart(spark, data_dir, scratch_dir(spark, "sales_mart_daily"))
 
 
-SALES_MART_DAILY_SQL = f"""
-WITH {CURRENT_LINES_SQL},
+_MART_SQL = """
 g AS (
   SELECT CAST(timezone('UTC', sold_at) AS DATE) AS day, store_id, product_id, count(*) AS lines,
     coalesce(sum(qty) FILTER (WHERE NOT is_return), 0) AS units,
@@ -101,6 +100,8 @@ SELECT day, store_id, product_id, p.name AS product_name, p.category, s.city, s.
 FROM g LEFT JOIN products p USING (product_id) LEFT JOIN pharmacies s USING (store_id)
 """
 
+SALES_MART_DAILY_SQL = f"WITH {CURRENT_LINES_SQL}, {_MART_SQL}"
+
 
 def receipt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the receipt drop lines that fail parsing or validation as a quarantine table and return it."""
@@ -188,3 +189,50 @@ SELECT receipt_id, line_no, store_id, product_id, customer_id, sold_at, qty, amo
 FROM u QUALIFY row_number() OVER (PARTITION BY receipt_id, line_no
                                   ORDER BY loaded_at DESC, file_line_no DESC, from_batch DESC) = 1
 """
+
+
+MART_SPREAD = ["store_id", "product_id"]
+#: What a line contributes to the mart.
+MART_FIELDS = [*LINE_KEY, "sold_at", "store_id", "product_id", "qty", "amount", "is_return"]
+
+
+def refresh_sales_mart(drops: DataFrame, products: DataFrame, stores: DataFrame, table_root: str, quarantine_root: str,
+                       mart_root: str) -> DataFrame:
+    """Load newly arrived drop lines, then rebuild only the mart's days whose lines changed; returns the whole mart.
+
+    The receipt-line table at ``table_root`` and the mart at ``mart_root`` exist already. A day counts
+    as changed when a line came, went or differs in a value the mart shows, so loading the same
+    drops again rewrites nothing. A day left without lines is overwritten by one row with
+    ``lines`` = 0, which ``read_mart`` leaves out.
+    """
+    table = VersionedTable(drops.sparkSession, table_root)
+    before = table.read()
+    after = load_drops(before, drops, table_root, quarantine_root)
+    loaded = D.good_lines(D.parse_drop_lines(drops)).select(*LINE_KEY).distinct()
+    old, new = (t.join(loaded, list(LINE_KEY), "left_semi").select(*MART_FIELDS) for t in (before, after))
+    days = checkpointed(old.exceptAll(new).unionByName(new.exceptAll(old)).select(F.to_date("sold_at").alias("day")).distinct())
+    lines = after.withColumn("day", F.to_date("sold_at")).join(days, "day", "left_semi")
+    emptied = days.join(lines.select("day").distinct(), "day", "left_anti").withColumn("lines", F.lit(0).cast("bigint"))
+    rebuilt = sales_mart(lines, products, stores).unionByName(emptied, allowMissingColumns=True)
+    write_partitioned(rebuilt, mart_root, ["day"], MART_SPREAD)
+    return read_mart(drops.sparkSession, mart_root).select(*rebuilt.columns)
+
+
+def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The mart's rows, without the marks of days that have no lines left."""
+    return spark.read.parquet(mart_root).where("lines > 0")
+
+
+def sales_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly refresh of the sales mart from the receipt drops that arrived since it was built."""
+    root = scratch_dir(spark, "sales_mart_refresh")
+    table_root, mart_root = os.path.join(root, "receipt_lines"), os.path.join(root, "mart")
+    products, stores = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "pharmacies")
+    table = VersionedTable(spark, table_root)
+    table.write(read_current_lines(spark, data_dir).select(*LOADED_COLUMNS).withColumn("file_line_no", F.lit(0)))
+    write_partitioned(sales_mart(table.read(), products, stores), mart_root, ["day"], MART_SPREAD)
+    return refresh_sales_mart(read_table(spark, data_dir, "receipt_drops"), products, stores, table_root,
+                              os.path.join(root, "quarantine"), mart_root)
+
+
+SALES_MART_REFRESH_SQL = f"WITH current_lines AS ({RECEIPT_BATCH_LOAD_SQL}), {_MART_SQL}"

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution for
 # runtime join choice, partition coalescing and skew splitting.
@@ -59,3 +59,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df written once to the shared checkpoint folder, for jobs that read a costly result several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

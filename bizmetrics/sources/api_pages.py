@@ -61,13 +61,22 @@ def transaction_versions(pages: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.col("t.created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("created_at"),
         F.col("t.type").alias("type"), F.col("t.reason").alias("reason"),
         F.col("t.amount").try_cast(MONEY).alias("amount"), F.col("t.currency").alias("currency"),
-        F.col("t.status").alias("status"), F.col("t.course.id").alias("course_id"), "page_no", "fetched_at")
+        F.col("t.status").alias("status"), F.col("t.course.id").alias("course_id"),
+        F.col("t.course.title").alias("course_title"), "page_no", "fetched_at")
 
 
 def current_transactions(pages: DataFrame) -> DataFrame:
     """One row per transaction id: the version from the latest fetch."""
-    return latest_per_key(transaction_versions(pages), ["txn_id"], ["fetched_at"], tiebreak=["page_no"]).select(
-        *TRANSACTION_COLUMNS)
+    return _latest(pages).select(*TRANSACTION_COLUMNS)
+
+
+def _latest(pages: DataFrame) -> DataFrame:
+    return latest_per_key(transaction_versions(pages), ["txn_id"], ["fetched_at"], tiebreak=["page_no"])
+
+
+def purchases(pages: DataFrame) -> DataFrame:
+    """Completed debits, with the title of the course bought."""
+    return _latest(pages).where("status = 'completed' and type = 'debit'")
 
 
 def completed_ledger(pages: DataFrame) -> DataFrame:

@@ -63,17 +63,30 @@ def parse_payment_lines(log: DataFrame) -> DataFrame:
         F.col("_k_status").alias("status"))
 
 
-def payments(log: DataFrame) -> DataFrame:
+def payment_lines(log: DataFrame) -> DataFrame:
+    """Parsed payment-like lines; all other lines are dropped before any regular expression runs."""
+    return parse_payment_lines(log.where(F.col("line").contains(" INFO payment")))
+
+
+def latest_payments(parsed: DataFrame) -> DataFrame:
     """One typed payment per id; lines logged twice collapse, and the later timestamp wins a conflict."""
-    parsed = parse_payment_lines(log).where(F.col("valid"))
-    latest = latest_per_key(parsed, ["payment_id"], ["ts"], tiebreak=["host", "file_name", "line_no"])
+    latest = latest_per_key(parsed.where("valid"), ["payment_id"], ["ts"], tiebreak=["host", "file_name", "line_no"])
     return latest.select(*PAYMENT_COLUMNS)
 
 
-def rejected_payment_lines(log: DataFrame) -> DataFrame:
+def payments(log: DataFrame) -> DataFrame:
+    """The log's payments, one per id."""
+    return latest_payments(payment_lines(log))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
     """Payment-like lines that fail parsing, for the quarantine table."""
-    parsed = parse_payment_lines(log)
-    return parsed.where(F.col("is_payment_like") & ~F.col("valid")).select("host", "file_name", "line_no", "line")
+    return parsed.where("not valid").select("host", "file_name", "line_no", "line")
+
+
+def rejected_payment_lines(log: DataFrame) -> DataFrame:
+    """The log's payment-like lines that fail parsing."""
+    return rejected(payment_lines(log))
 
 
 LOG_LINE_SCHEMA = T.StructType([

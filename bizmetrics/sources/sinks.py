@@ -88,7 +88,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     """
     props = dict(properties or {})
     staging = f"{table}_staging"
-    (df.coalesce(max_connections).write.format("jdbc")
+    (df.repartition(max_connections).write.format("jdbc")
      .option("url", url).option("dbtable", staging).option("batchsize", batch_size)
      .option("numPartitions", max_connections).option("truncate", "false")
      .options(**props).mode("overwrite").save())

@@ -70,6 +70,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("promised_at", T.TimestampType()), ("picked_at", T.TimestampType()),
         ("delivered_at", T.TimestampType()), ("order_value", MONEY), ("distance_km", T.DoubleType()),
         ("updated_at", T.TimestampType())),
+    "pharmacy_reports": _schema(
+        ("report_id", T.LongType()), ("store_id", T.LongType()), ("month", T.DateType()),
+        ("visitors", T.LongType()), ("advertising", MONEY), ("overheads", MONEY), ("sent_at", T.TimestampType())),
+    "orders": _schema(
+        ("o_orderkey", T.LongType()), ("o_custkey", T.LongType()), ("o_orderstatus", T.StringType()),
+        ("o_totalprice", T.DoubleType()), ("o_orderdate", T.TimestampNTZType()), ("o_orderpriority", T.StringType())),
+    "lineitem": _schema(
+        ("l_orderkey", T.LongType()), ("l_partkey", T.LongType()), ("l_suppkey", T.LongType()),
+        ("l_linenumber", T.IntegerType()), ("l_quantity", T.DoubleType()), ("l_extendedprice", T.DoubleType()),
+        ("l_discount", T.DoubleType()), ("l_tax", T.DoubleType()), ("l_returnflag", T.StringType()),
+        ("l_linestatus", T.StringType()), ("l_shipdate", T.TimestampNTZType())),
+    "supplier": _schema(
+        ("s_suppkey", T.LongType()), ("s_name", T.StringType()), ("s_nationkey", T.IntegerType()),
+        ("s_acctbal", T.DoubleType())),
+    "nation": _schema(("n_nationkey", T.IntegerType()), ("n_name", T.StringType()), ("n_regionkey", T.IntegerType())),
 }
 
 

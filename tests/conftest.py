@@ -18,7 +18,8 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["products", "pharmacies", "receipt_lines", "receipt_drops", "invoice_exports", "learners",
-          "portal_events", "portal_api_pages", "payment_log", "loan_operations", "app_traffic", "deliveries"]
+          "portal_events", "portal_api_pages", "payment_log", "loan_operations", "app_traffic", "deliveries",
+          "pharmacy_reports", "orders", "lineitem", "supplier", "nation"]
 
 
 def data_root() -> str:

@@ -16,6 +16,7 @@ from conftest import assert_same
     (P.basket_pairs, P.BASKET_PAIRS_SQL),
     (P.basket_rules, P.BASKET_RULES_SQL),
     (P.basket_category_pairs, P.BASKET_CATEGORY_PAIRS_SQL),
+    (P.basket_rules_by_pharmacy, P.BASKET_RULES_BY_PHARMACY_SQL),
 ])
 def test_matches_duckdb_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
@@ -51,7 +52,25 @@ def test_frequent_itemsets_brute_force(spark, sf01):
         if not level:
             break
         expected.update(level)
+        # Larger sets can only hold items of the sets just found.
+        left = {item for items in level for item in items}
+        baskets = {r: items & left for r, items in baskets.items() if len(items & left) > size}
         size += 1
-        if size > 4:
-            break
-    assert {k: v for k, v in got.items() if len(k) <= 4} == expected
+    assert got == expected
+
+
+def test_threshold_of_itemsets_is_exact(spark):
+    # Three baskets in a thousand are the least that counts at 3 per mille; two are too few.
+    rows = [(i, "a") for i in range(3)] + [(i, "b") for i in range(2)] + [(i, "c") for i in range(1000)]
+    items = spark.createDataFrame(rows, "basket int, item string")
+    got = {tuple(r["items"]): r["receipts"] for r in B.frequent_itemsets(items, 3).collect()}
+    assert got == {("a",): 3, ("c",): 1000, ("a", "c"): 3}
+    assert B.frequent_itemsets(items.limit(0)).count() == 0
+
+
+def test_rules_stay_inside_their_store(spark):
+    # Store 1: a and b together in two of three baskets. Store 2 sees them together once only.
+    rows = [(1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (1, 2, "b"), (1, 3, "a"), (2, 1, "a"), (2, 1, "b")]
+    items = spark.createDataFrame(rows, "store int, basket int, item string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in B.rules_within(items, "store").collect()}
+    assert got == {(1, "a", "b"): (2, 2 / 3, 2 / 3, 1.0), (1, "b", "a"): (2, 2 / 3, 1.0, 1.0)}

@@ -56,12 +56,12 @@ def test_allocation_law(spark, sf01):
     assert bad.count() == 0
 
 
-def test_unnumbered_due_is_paid_after_numbered_ones(spark):
+def test_oldest_due_is_paid_first_with_or_without_a_number(spark):
     d = dt.date
     dues = spark.createDataFrame([(11, 1, None, d(2024, 1, 15), Decimal(50)), (12, 1, 1, d(2024, 1, 31), Decimal(100))],
                                  "op_id long, loan_id long, installment_no int, due_on date, amount decimal(18,4)")
     pays = spark.createDataFrame([(1, d(2024, 1, 20), Decimal(120))], "loan_id long, paid_on date, amount decimal(18,4)")
     as_of = spark.createDataFrame([(d(2024, 2, 10),)], "as_of date")
     rows = {r["installment_no"]: r for r in installment_status(dues, pays, as_of).collect()}
-    assert (rows[1]["paid"], rows[1]["status"]) == (Decimal(100), "paid")
-    assert (rows[None]["paid"], rows[None]["status"]) == (Decimal(20), "overdue")
+    assert (rows[1]["paid"], rows[1]["status"]) == (Decimal(70), "overdue")
+    assert (rows[None]["paid"], rows[None]["status"], rows[None]["days_late"]) == (Decimal(50), "paid_late", 5)
