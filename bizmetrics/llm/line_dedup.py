@@ -1,12 +1,11 @@
-"""Removal of passages of whole lines that occur earlier in the corpus, by winnowing.
+"""Removal of passages of whole lines that occur earlier in the corpus.
 
-A passage is a run of lines with MIN_WORDS words or more. From each line, the
-shortest such run that starts there is a window; the smallest line hash in it is
-the window's fingerprint. Two equal passages hold equal windows and so have a
-fingerprint in common, whatever surrounds them. Fingerprints that recur are
-joined, and matches are extended both ways over all windows around them: a window
-whose lines all agree with an earlier window is a later copy, and overlapping
-copies make up one repeated run, which is deleted.
+A passage is a run of lines with MIN_WORDS words or more. Two windows stand for each
+line: the shortest passage that starts there and the shortest that ends there. Every
+line of a longer passage lies in a window that the passage holds as a whole, so a
+repeated passage is found to its first and last line, whatever surrounds it. A window
+whose lines all agree with an earlier window is a later copy; overlapping copies make
+up one repeated run, which is deleted.
 """
 
 from __future__ import annotations
@@ -21,36 +20,40 @@ MIN_WORDS = 50
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: its place in words, and the window that starts there."""
+    """A row for each line with a word: where it starts and ends, in words, and hashes of its two windows."""
     lines = (docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .where(has_word(F.col("content")))
              .select("doc_id", "row_key", "line", F.xxhash64(F.regexp_replace("content", f"^{WHITE}+|{WHITE}+$", "")).alias("hash"),
                      F.size(words_of(F.col("content"))).cast("bigint").alias("n_words")))
     before = Window.partitionBy("row_key").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("place", F.sum("n_words").over(before) - F.col("n_words"))
-    window = Window.partitionBy("row_key").orderBy("place").rangeBetween(0, MIN_WORDS - 1)
-    return (lines.withColumn("fingerprint", F.min("hash").over(window))
-            .withColumn("passage", F.xxhash64(F.collect_list("hash").over(window)))
-            .withColumn("full", F.sum("n_words").over(window) >= MIN_WORDS))
+    lines = lines.withColumn("end", F.sum("n_words").over(before)).withColumn("place", F.col("end") - F.col("n_words"))
+    ahead = Window.partitionBy("row_key").orderBy("place").rangeBetween(0, MIN_WORDS - 1)
+    behind = Window.partitionBy("row_key").orderBy("end").rangeBetween(1 - MIN_WORDS, 0)
+    # A window that ends here and is long enough without this line is no shortest passage from its
+    # start. All others that end here are among those that start somewhere.
+    return (lines.withColumn("ahead", F.when(F.sum("n_words").over(ahead) >= MIN_WORDS, F.xxhash64(F.collect_list("hash").over(ahead))))
+            .withColumn("behind", F.when(F.sum("n_words").over(behind) - F.col("n_words") >= MIN_WORDS,
+                                         F.xxhash64(F.collect_list("hash").over(behind))))
+            .drop("hash", "n_words"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(row_key, lines): the numbers of the lines of each text that belong to later copies."""
     rows = written(_windows(docs.dropDuplicates(["row_key"])), "line-windows")
-    windows = rows.where("full").select("doc_id", "row_key", "place", "fingerprint", "passage")
-    # Two windows of one text share a fingerprint as soon as they overlap, so a fingerprint
-    # recurs when it has several passages or several places.
-    recurring = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    extended = windows.join(recurring, "fingerprint", "left_semi")
-    first = (extended.groupBy("passage").agg(F.min(F.struct("doc_id", "row_key", "place")).alias("first"), F.count("*").alias("n"))
+    windows = (rows.select("doc_id", "row_key", "place", F.posexplode(F.array("ahead", "behind")).alias("side", "passage"))
+               .where("passage is not null"))
+    first = (windows.groupBy("passage").agg(F.min(F.struct("doc_id", "row_key", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("passage", "first"))
-    later = (extended.join(first, "passage")
+    later = (windows.join(first, "passage")
              .where((F.col("row_key") != F.col("first.row_key")) | (F.col("place") >= F.col("first.place") + MIN_WORDS))
-             .select("row_key", "place").withColumn("copied", F.lit(True)))
-    touched = rows.select("row_key", "line", "place").join(later.select("row_key").distinct(), "row_key", "left_semi")
-    reach = Window.partitionBy("row_key").orderBy("place").rangeBetween(1 - MIN_WORDS, 0)
-    return (touched.join(later, ["row_key", "place"], "left").withColumn("gone", F.max("copied").over(reach))
-            .where("gone").groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+             .select("row_key", "place", "side"))
+    touched = rows.select("row_key", "line", "place", "end").join(later.select("row_key").distinct(), "row_key", "left_semi")
+    started = Window.partitionBy("row_key").orderBy("place").rangeBetween(1 - MIN_WORDS, 0)
+    ended = Window.partitionBy("row_key").orderBy("end").rangeBetween(0, MIN_WORDS - 1)
+    return (touched.join(later, ["row_key", "place"], "left")
+            .withColumn("from_start", F.max(F.col("side") == 0).over(started))
+            .withColumn("to_end", F.max(F.col("side") == 1).over(ended))
+            .where("from_start or to_end").groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

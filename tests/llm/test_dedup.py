@@ -94,6 +94,33 @@ def test_later_passage_goes_and_the_first_stays(spark, sentence):
     assert [got[i].text for i in (2, 3, 4)] == texts[2:]
 
 
+def repeated_lines(texts, least=50):
+    """Lines of all runs of `least` words or more that occur earlier, by comparing every run."""
+    seen, out = {}, []
+    for k, text in enumerate(texts):
+        lines = [(i, x.strip(), len(x.split())) for i, x in enumerate(text.split("\n")) if x.split()]
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(n for *_, n in lines[a:b]) >= least:
+                    doc, end = seen.setdefault(tuple(x for _, x, _ in lines[a:b]), (k, b))
+                    if doc != k or a >= end:
+                        gone |= {i for i, *_ in lines[a:b]}
+        out.append(sorted(gone))
+    return out
+
+
+def test_repeated_passage_goes_to_its_last_line(spark, sentence):
+    lines = [sentence(200 + k, n) for k, n in enumerate((60, 40, 3, 20, 35, 1, 70, 2))]
+    whole, end = "\n".join(lines), sentence(210, 12)
+    texts = [whole, whole, "\n".join([*lines[:2], end]), "\n".join([end, *lines[2:6], "", end]), "\n".join([*lines[3:5], end, *lines[5:]]),
+             "\n".join([sentence(211, 9)] * 30), "\n".join([lines[1], lines[2], end, lines[7]]), f"{end}\n{whole}\n{whole}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.removed_lines for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got[1] == list(range(8)) and got[2] == [0, 1]
+    assert got == repeated_lines(texts)
+
+
 def test_line_dedup_of_odd_rows(odd_docs, odd_texts, no_docs):
     kept = line_dedup.deduplicated(odd_docs)
     assert kept.columns == odd_docs.columns
