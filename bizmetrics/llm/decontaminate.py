@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import let
 from .tables import may_contain, membership_bits, written
 from .textblocks import Words, as_signed, blocks, list_column, mix, salts, split_words
 
@@ -43,7 +44,7 @@ def _seeds(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
 
 def _rows(batch: pa.RecordBatch, id_name: str, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     for block in blocks(batch["text"]):
-        words = split_words(block, lower=True)
+        words = split_words(block)
         doc, seeds = _seeds(words)
         if wanted is not None:
             hits = [may_contain(wanted, seed) for seed in seeds]
@@ -71,7 +72,8 @@ def _with_seeds(df: DataFrame, id_name: str, wanted: np.ndarray | None = None) -
         for batch in batches:
             yield from _rows(batch, id_name, shared.value)
 
-    return (df.select(id_name, "text", F.xxhash64("text").alias("text_key"))
+    # By way of capitals, so that ß and SS both become ss. Spark drops upper() directly inside lower().
+    return (df.select(id_name, let(F.upper("text"), F.lower).alias("text"), F.xxhash64("text").alias("text_key"))
             .mapInArrow(read, f"{id_name} {dict(df.dtypes)[id_name]}, text_key bigint, words array<bigint>, seeds array<bigint>"))
 
 
@@ -111,7 +113,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document, item and place: doc_id, text_key (a hash of the text), item_id,
     first_word and n_words of the stretch in the document, n_equal of them equal.
-    Letters A-Z match a-z. Items of fewer than 12 words are too short to tell from
+    Capitals match small letters, in all alphabets. Items of fewer than 12 words are too short to tell from
     chance and match nothing, as do null and empty texts. Rows that repeat are
     reported once. Only documents that share a seed travel beyond the first scan.
     """

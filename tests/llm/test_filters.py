@@ -55,3 +55,14 @@ def test_benchmark_passage_is_found_despite_edits(spark, sentence, odd_docs, no_
     assert decontaminate.decontaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert decontaminate.decontaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
     assert decontaminate.decontaminated(no_docs, benchmark).count() == 0
+
+
+def test_benchmark_passage_in_capitals_is_found_in_any_alphabet(spark, sentence):
+    items = ["él pidió más café según costumbre después añadió azúcar también limón y canela allí",
+             "größere Straßen führen über schöne Brücken während kühle Flüsse äußerst träge vorüberfließen müssen",
+             "давно уже стоит тёплая погода и дети снова весело играют возле старой реки вечером"]
+    docs = spark.createDataFrame([(i, f"{sentence(60 + i, 20)} {t.upper()}") for i, t in enumerate(items)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.n_equal) for r in decontaminate.benchmark_passages(docs, benchmark).collect()}
+    assert found == {(i, i, 20, len(t.split()), len(t.split())) for i, t in enumerate(items)}
+    assert decontaminate.decontaminated(docs, benchmark).count() == 0
