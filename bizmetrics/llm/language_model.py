@@ -9,7 +9,7 @@ built by itself; n-grams that occur once are left out.
 
 The probability of a word mixes its share of all tokens with how often it followed
 the word before. How much the pair counts depends on how often the word before
-occurs, and is fitted on a sample of the training texts.
+occurs, and is fitted on all training texts.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from .textblocks import Block, as_signed, blocks, list_column, mix, salts, split
 
 LOG2_BITS = 29            # 64 MB
 HEAD_WORDS = 1 << 20      # most frequent words, whose exact counts are broadcast
-TUNING_TEXTS = 400        # training texts on which the mixture is fitted
 FLUSH = 1 << 22           # n-grams that a task counts before it passes them on
 KEY_BYTES = 6             # of an n-gram's 56-bit key; the segment's number gives the rest
 
@@ -203,20 +202,26 @@ def _pair_odds(model: Model, keys: np.ndarray, offsets: np.ndarray, head: np.nda
     return at, np.searchsorted(LEVELS, before, side="right"), odds
 
 
-def _fitted(model: Model, texts: pa.Array) -> np.ndarray:
+def _count_odds(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each level of the word before comes with which odds, rounded to 1/128 of their power of two."""
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            keys, offsets = _tokens(block)
+            _, level, odds = _pair_odds(model, keys, offsets, _head_counts(model, keys), 1)
+            rounded = (odds.astype(np.float32).view(np.int32) + (1 << 15)) >> 16
+            cases, n = np.unique(level.astype(np.int64) << 32 | rounded, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cases), pa.array(n)], names=["odds_case", "n"])
+
+
+def _fitted(cases: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Mixture weights by level of the word before, by expectation maximisation."""
     weights = np.full(len(LEVELS) + 1, 0.1)
-    seen = []
-    for block in blocks(texts):
-        keys, offsets = _tokens(block)
-        seen.append(_pair_odds(model, keys, offsets, _head_counts(model, keys), 1)[1:])
-    if seen:
-        level, odds = (np.concatenate(x) for x in zip(*seen))
-        size = np.bincount(level, minlength=len(weights))
-        for _ in range(30):
-            part = weights[level] * odds
-            gained = np.bincount(level, weights=part / (1 - weights[level] + part), minlength=len(weights))
-            weights = np.where(size > 0, (gained + 0.01) / (size + 1), 0.01)
+    level, odds = cases >> 32, ((cases & 0xFFFF) << 16).astype(np.int32).view(np.float32).astype(np.float64)
+    size = np.bincount(level, weights=n, minlength=len(weights))
+    for _ in range(30):
+        part = weights[level] * odds
+        gained = np.bincount(level, weights=n * part / (1 - weights[level] + part), minlength=len(weights))
+        weights = np.where(size > 0, (gained + 0.01) / (size + 1), 0.01)
     return np.minimum(weights, 0.99)
 
 
@@ -246,8 +251,10 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     for number, segment in zip(segments["segment"].to_pylist(), segments["bits"]):
         bits[number] = np.frombuffer(segment.as_buffer(), dtype=np.uint8)
     model = Model(tokens, distinct, keys[order], head["n"].to_numpy()[order], bits.ravel(), log2_segments, np.zeros(0))
-    tuning = texts.select("text").where("text is not null").limit(TUNING_TEXTS).toArrow()["text"]
-    return model._replace(weights=_fitted(model, tuning)), counts
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    odds = (texts.select("text").mapInArrow(lambda batches: _count_odds(shared.value, batches), "odds_case bigint, n bigint")
+            .groupBy("odds_case").agg(F.sum("n").alias("n")).orderBy("odds_case")).toArrow()
+    return model._replace(weights=_fitted(odds["odds_case"].to_numpy(), odds["n"].to_numpy())), counts
 
 
 def _score(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

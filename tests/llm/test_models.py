@@ -57,3 +57,14 @@ def test_word_scores_are_exact_and_pairs_help(spark, sentence, odd_docs, no_docs
     assert all(r.base_score < r.score < 0 for r in held)
     assert language_model.score_held_out(odd_docs, F.lit(True)).count() == odd_docs.count()
     assert language_model.score_held_out(no_docs, F.lit(True)).count() == 0
+
+
+def test_mixture_is_fitted_on_all_texts_in_any_order(spark, sentence):
+    # The first source's words follow each other by chance, the second repeats its phrases.
+    phrases = [sentence(k, 6) for k in range(300, 340)]
+    loose = " ".join(phrases).split()
+    texts = [" ".join(loose[(i * 7 + j * j * (i + 3)) % len(loose)] for j in range(40)) for i in range(500)]
+    texts += [" ".join(phrases[(i * 3 + j * (i + 1)) % 40] for j in range(7)) for i in range(500)]
+    forth, back = (language_model.learn(spark.createDataFrame([(t,) for t in order], "text string").coalesce(1))[0].weights
+                   for order in (texts, texts[::-1]))
+    assert max(abs(forth - back)) < 1e-9
