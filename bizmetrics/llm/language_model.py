@@ -2,10 +2,11 @@
 
 The filter holds words and word pairs with the logarithm of their counts: an n-gram
 of level q is stored once for each level from 0 to q, and its count is read back by
-asking for one level after another until one is missing. The filter has a fixed size
-(LOG2_BITS) whatever the corpus, so it can be broadcast. It is cut into segments
-by hash. Each n-gram's counts from all over the corpus meet in its segment, which is
-built by itself; n-grams that occur once are left out.
+asking for one level after another until one is missing. The filter is cut into
+segments by hash. Each n-gram's counts from all over the corpus meet in its segment,
+which is built by itself, as large as its n-grams need. Segments are broadcast in
+groups of bounded size. Where there are several groups, a task looks up many texts in
+one group after another and holds one at a time.
 
 The probability of a word mixes its share of all tokens with how often it followed
 the word before. How much the pair counts depends on how often the word before
@@ -19,23 +20,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizmetrics.session import scratch_dir
+
 from .tables import written
 from .textblocks import Block, as_signed, blocks, list_column, mix, salts, split_words
 
-LOG2_BITS = 29            # 64 MB
+ENTRY_BITS = 12           # of the filter for each n-gram and level; 1 in 90 absent n-grams seems present
+GROUP_BYTES = 1 << 27     # of the filter that a task holds at a time, at most
+TOGETHER = 1 << 22        # tokens that are looked up in one group after another
 HEAD_WORDS = 1 << 20      # most frequent words, whose exact counts are broadcast
 FLUSH = 1 << 22           # n-grams that a task counts before it passes them on
 KEY_BYTES = 6             # of an n-gram's 56-bit key; the segment's number gives the rest
 
 #: Counts at which the levels begin: powers of the square root of two.
-LEVELS = np.unique(np.round(2 ** (np.arange(2, 80) / 2)).astype(np.int64))
+LEVELS = np.unique(np.round(2 ** (np.arange(80) / 2)).astype(np.int64))
 END = np.uint64(0x5E5E5E5E5E5E5E5F)
 _PAIR = salts(2, 41)
 _LEVEL = salts(len(LEVELS), 43)
+_LOW = np.uint64((1 << 32) - 1)
 
 
 class Model(NamedTuple):
@@ -43,8 +49,9 @@ class Model(NamedTuple):
     distinct: int             # V
     head: np.ndarray          # sorted keys of frequent words
     counts: np.ndarray        # and their counts
-    bits: np.ndarray          # the filter, as bytes
     log2_segments: int
+    starts: np.ndarray        # first bit of each segment of the filter, within its group
+    sizes: np.ndarray         # and its bits
     weights: np.ndarray       # share of the pair in the mixture, by level of the word before
 
 
@@ -114,11 +121,12 @@ def _post_ngrams(log2_segments: int):
     return post
 
 
-def _bits_of(keys: np.ndarray, level: int, log2_segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits, within its segment, that stand for an n-gram (56-bit key) at a level."""
+def _bits_of(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The three bits, within a segment of so many bits, that stand for an n-gram (56-bit key) at a level."""
     hashed = mix(keys + _LEVEL[level])
-    inside = np.uint64((1 << (LOG2_BITS - log2_segments)) - 1)
-    return hashed & inside, (hashed >> np.uint64(32)) & inside
+    low, high = hashed & _LOW, hashed >> np.uint64(32)
+    for part in (low, high, (low + high * np.uint64(3)) & _LOW):
+        yield (part * size) >> np.uint64(32)
 
 
 def _build_segments(log2_segments: int):
@@ -127,12 +135,13 @@ def _build_segments(log2_segments: int):
         def finished() -> pa.RecordBatch:
             keys, where = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
             n = np.bincount(where, weights=np.concatenate([c for _, c in held]))
-            bits = np.zeros(1 << (LOG2_BITS - log2_segments), dtype=bool)
+            entries = int(np.searchsorted(LEVELS, n, side="right").sum())
+            bits = np.zeros(64 * -(-entries * ENTRY_BITS // 64), dtype=bool)
             for level, least in enumerate(LEVELS):
                 keys, n = keys[n >= least], n[n >= least]
                 if not len(keys):
                     break
-                for bit in _bits_of(keys, level, log2_segments):
+                for bit in _bits_of(keys, level, np.uint64(len(bits))):
                     bits[bit] = True
             return pa.RecordBatch.from_arrays(
                 [pa.array([current]), pa.array([np.packbits(bits, bitorder="little").tobytes()], type=pa.binary())], names=["segment", "bits"])
@@ -155,20 +164,31 @@ def _build_segments(log2_segments: int):
     return build
 
 
-def _levels(model: Model, keys: np.ndarray) -> np.ndarray:
-    """Level of each n-gram, -1 if it is not in the filter."""
-    keys = keys >> np.uint64(8)
-    start = (keys >> np.uint64(56 - model.log2_segments)) << np.uint64(LOG2_BITS - model.log2_segments)
-    out, left = np.full(len(keys), -1), np.arange(len(keys))
-    for level in range(len(LEVELS)):
-        found = np.ones(len(left), dtype=bool)
-        for bit in _bits_of(keys[left], level, model.log2_segments):
-            bit += start[left]
-            found &= (model.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        left = left[found]
-        if not len(left):
-            break
-        out[left] = level
+def _levels(model: Model, filters: list[Broadcast], wanted: list[np.ndarray]) -> list[np.ndarray]:
+    """Level of each n-gram in each of the arrays, -1 if it is not in the filter."""
+    out = [np.full(len(keys), -1, dtype=np.int8) for keys in wanted]
+    shift = np.uint64(64 - (len(filters) - 1).bit_length())
+    for number, group in enumerate(filters):
+        bits = group.value
+        for all_keys, levels in zip(wanted, out):
+            left = np.flatnonzero(all_keys >> shift == number) if len(filters) > 1 else np.arange(len(all_keys))
+            keys = all_keys[left] >> np.uint64(8)
+            segment = keys >> np.uint64(56 - model.log2_segments)
+            start, size = model.starts[segment], model.sizes[segment]
+            some = np.flatnonzero(size)
+            for level in range(len(LEVELS)):
+                left, keys, start, size = (x[some] for x in (left, keys, start, size))
+                if not len(left):
+                    break
+                found = np.ones(len(left), dtype=bool)
+                for bit in _bits_of(keys, level, size):
+                    bit += start
+                    found &= (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                some = np.flatnonzero(found)
+                levels[left[some]] = level
+        if len(filters) > 1:
+            del bits
+            vars(group).pop("_value", None)  # the broadcast's copy in this process, which value reads again
     return out
 
 
@@ -182,17 +202,46 @@ def _head_counts(model: Model, keys: np.ndarray) -> np.ndarray:
     return np.where(model.head[at] == keys, model.counts[at], 0) if len(model.head) else np.zeros(len(keys), dtype=np.int64)
 
 
-def _pair_odds(model: Model, keys: np.ndarray, offsets: np.ndarray, head: np.ndarray, own: int) -> tuple[np.ndarray, ...]:
+class Text(NamedTuple):
+    ids: pa.Array             # of a block's texts
+    keys: np.ndarray          # their tokens
+    offsets: np.ndarray
+    head: np.ndarray          # exact counts of frequent words
+    pairs: np.ndarray         # levels of the pairs
+    rare: np.ndarray          # levels of the words that are not frequent
+
+
+def _looked_up(model: Model, filters: list[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[Text]:
+    """Blocks of texts with all that the model knows of their n-grams."""
+    def known() -> Iterator[Text]:
+        wanted = [x for _, keys, offsets, head in held for x in (_pairs(keys, offsets)[1], keys[head == 0])]
+        levels = _levels(model, filters, wanted)
+        for block, pairs, rare in zip(held, levels[::2], levels[1::2]):
+            yield Text(*block, pairs, rare)
+
+    held, size = [], 0
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            keys, offsets = _tokens(block)
+            held.append((batch[0].slice(block.first, len(offsets) - 1), keys, offsets, _head_counts(model, keys)))
+            size += len(keys)
+            if len(filters) == 1 or size >= TOGETHER:
+                yield from known()
+                held, size = [], 0
+    if held:
+        yield from known()
+
+
+def _pair_odds(model: Model, text: Text, own: int) -> tuple[np.ndarray, ...]:
     """For tokens with one before: place, level of the word before, and how many times likelier the pair makes the token.
 
     own occurrences (1 for a text that was counted itself) are taken off the counts.
     """
-    at, pairs = _pairs(keys, offsets)
-    level = _levels(model, pairs)
+    later = np.ones(len(text.keys), dtype=bool)
+    later[text.offsets[:-1]] = False
+    at, head, level = np.flatnonzero(later), text.head, text.pairs
     counts = head.astype(np.float64)
-    rare = np.flatnonzero(head == 0)
-    below = _levels(model, keys[rare])
-    counts[rare] = np.where(below >= 0, LEVELS[below], 0)
+    counts[head == 0] = np.where(text.rare >= 0, LEVELS[text.rare], 0)
     before = counts[at - 1]
     # The upper end of a rare word's level, so that what follows it never adds up to more than one.
     before = np.where(head[at - 1] > 0, before, LEVELS[np.minimum(np.searchsorted(LEVELS, before, side="right"), len(LEVELS) - 1)])
@@ -202,15 +251,13 @@ def _pair_odds(model: Model, keys: np.ndarray, offsets: np.ndarray, head: np.nda
     return at, np.searchsorted(LEVELS, before, side="right"), odds
 
 
-def _count_odds(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_odds(model: Model, filters: list[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each level of the word before comes with which odds, rounded to 1/128 of their power of two."""
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            keys, offsets = _tokens(block)
-            _, level, odds = _pair_odds(model, keys, offsets, _head_counts(model, keys), 1)
-            rounded = (odds.astype(np.float32).view(np.int32) + (1 << 15)) >> 16
-            cases, n = np.unique(level.astype(np.int64) << 32 | rounded, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cases), pa.array(n)], names=["odds_case", "n"])
+    for text in _looked_up(model, filters, batches):
+        _, level, odds = _pair_odds(model, text, 1)
+        rounded = (odds.astype(np.float32).view(np.int32) + (1 << 15)) >> 16
+        cases, n = np.unique(level.astype(np.int64) << 32 | rounded, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cases), pa.array(n)], names=["odds_case", "n"])
 
 
 def _fitted(cases: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -225,8 +272,33 @@ def _fitted(cases: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.minimum(weights, 0.99)
 
 
-def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of a table of texts, and the exact counts (word, n) of its words."""
+def _filters(texts: DataFrame, tokens: int, log2_segments: int) -> tuple[list[Broadcast], np.ndarray, np.ndarray]:
+    """The filter's groups of segments, and the first bit and the size of each segment."""
+    # An n-gram never has more levels than occurrences, and there are at most two n-grams for each token.
+    log2_groups = (2 * tokens * ENTRY_BITS // 8 // GROUP_BYTES).bit_length()
+    path = scratch_dir(texts.sparkSession, "filter")
+    (texts.select("text")
+     .mapInArrow(_post_ngrams(log2_segments), "segment bigint, keys binary, counts binary, large binary")
+     .repartition("segment").sortWithinPartitions("segment")
+     .mapInArrow(_build_segments(log2_segments), "segment bigint, bits binary")
+     .withColumn("part", F.shiftright("segment", log2_segments - log2_groups))
+     .write.partitionBy("part").parquet(path))
+    segments = texts.sparkSession.read.schema("segment bigint, bits binary, part bigint").parquet(path)
+    filters = []
+    starts, sizes = np.zeros((2, 1 << log2_segments), dtype=np.uint64)
+    for part in range(1 << log2_groups):
+        rows = segments.where(F.col("part") == part).select("segment", "bits").toArrow()
+        numbers = rows["segment"].to_numpy()
+        bits = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in rows["bits"]]
+        ends = np.cumsum([8 * len(x) for x in bits], dtype=np.uint64)
+        sizes[numbers] = [8 * len(x) for x in bits]
+        starts[numbers] = ends - sizes[numbers]
+        filters.append(texts.sparkSession.sparkContext.broadcast(np.concatenate([np.zeros(0, dtype=np.uint8), *bits])))
+    return filters, starts, sizes
+
+
+def learn(texts: DataFrame) -> tuple[Model, list[Broadcast], DataFrame]:
+    """The model of a table of texts, its filter, and the exact counts (word, n) of its words."""
     counts = written(texts.select("text").mapInArrow(_count_words, "word bigint, n bigint")
                      .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -242,43 +314,34 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     keys = head["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
 
-    log2_segments = int(np.clip(np.ceil(np.log2(max(1, tokens) / 1e6)), 8, LOG2_BITS - 12))
-    segments = (texts.select("text")
-                .mapInArrow(_post_ngrams(log2_segments), "segment bigint, keys binary, counts binary, large binary")
-                .repartition("segment").sortWithinPartitions("segment")
-                .mapInArrow(_build_segments(log2_segments), "segment bigint, bits binary")).toArrow()
-    bits = np.zeros((1 << log2_segments, 1 << (LOG2_BITS - log2_segments - 3)), dtype=np.uint8)
-    for number, segment in zip(segments["segment"].to_pylist(), segments["bits"]):
-        bits[number] = np.frombuffer(segment.as_buffer(), dtype=np.uint8)
-    model = Model(tokens, distinct, keys[order], head["n"].to_numpy()[order], bits.ravel(), log2_segments, np.zeros(0))
+    log2_segments = max(8, int(np.ceil(np.log2(max(1, tokens) / 1e6))))
+    filters, starts, sizes = _filters(texts, tokens, log2_segments)
+    model = Model(tokens, distinct, keys[order], head["n"].to_numpy()[order], log2_segments, starts, sizes, np.zeros(0))
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    odds = (texts.select("text").mapInArrow(lambda batches: _count_odds(shared.value, batches), "odds_case bigint, n bigint")
+    odds = (texts.select("text").mapInArrow(lambda batches: _count_odds(shared.value, filters, batches), "odds_case bigint, n bigint")
             .groupBy("odds_case").agg(F.sum("n").alias("n")).orderBy("odds_case")).toArrow()
-    return model._replace(weights=_fitted(odds["odds_case"].to_numpy(), odds["n"].to_numpy())), counts
+    return model._replace(weights=_fitted(odds["odds_case"].to_numpy(), odds["n"].to_numpy())), filters, counts
 
 
-def _score(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(model: Model, filters: list[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            keys, offsets = _tokens(block)
-            n = len(offsets) - 1
-            head = _head_counts(model, keys)
-            at, level, odds = _pair_odds(model, keys, offsets, head, 0)
-            gain = np.zeros(len(keys))
-            gain[at] = np.log10(1 - model.weights[level] + model.weights[level] * odds)
-            known = head > 0
-            base = np.where(known, _log10_share(model, np.maximum(head, 1)), 0)
-            rare = np.concatenate(([0], np.cumsum(~known)))[offsets]
-            sums = [np.add.reduceat(x, offsets[:-1]) for x in (known.astype(np.int64), base, gain)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + n)), batch["doc_id"].slice(block.first, n), pa.array(np.diff(offsets)),
-                 *map(pa.array, sums), list_column(as_signed(keys[~known]), rare)],
-                names=["row", "doc_id", "n_tokens", "n_head", "head_score", "gain", "rare"])
-            row += n
-
-
-def scored(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    for text in _looked_up(model, filters, batches):
+        n = len(text.ids)
+        at, level, odds = _pair_odds(model, text, 0)
+        gain = np.zeros(len(text.keys))
+        gain[at] = np.log10(1 - model.weights[level] + model.weights[level] * odds)
+        known = text.head > 0
+        base = np.where(known, _log10_share(model, np.maximum(text.head, 1)), 0)
+        rare = np.concatenate(([0], np.cumsum(~known)))[text.offsets]
+        sums = [np.add.reduceat(x, text.offsets[:-1]) for x in (known.astype(np.int64), base, gain)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(row, row + n)), text.ids, pa.array(np.diff(text.offsets)),
+             *map(pa.array, sums), list_column(as_signed(text.keys[~known]), rare)],
+            names=["row", "doc_id", "n_tokens", "n_head", "head_score", "gain", "rare"])
+        row += n
+
+
+def scored(docs: DataFrame, model: Model, filters: list[Broadcast], counts: DataFrame) -> DataFrame:
     """Scores of docs (doc_id, text, ...) under a learned model.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in training),
@@ -288,7 +351,7 @@ def scored(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = written(docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _score(shared.value, batches),
+        lambda batches: _score(shared.value, filters, batches),
         "row bigint, doc_id bigint, n_tokens bigint, n_head bigint, head_score double, gain double, rare array<bigint>"), "scores")
     size = model.tokens + 0.5 * (model.distinct + 1)
     rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word")

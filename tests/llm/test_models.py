@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bizmetrics.llm import language, language_model, toxicity
@@ -68,3 +70,21 @@ def test_mixture_is_fitted_on_all_texts_in_any_order(spark, sentence):
     forth, back = (language_model.learn(spark.createDataFrame([(t,) for t in order], "text string").coalesce(1))[0].weights
                    for order in (texts, texts[::-1]))
     assert max(abs(forth - back)) < 1e-9
+
+
+def test_filter_grows_with_the_texts_and_is_used_in_groups(spark, sentence, monkeypatch):
+    texts = [sentence(k, 200) for k in range(400, 1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model, filters, counts = language_model.learn(docs)
+    half = language_model.learn(docs.where("doc_id < 300"))[0]
+    assert len(filters) == 1 and 1.8 < model.sizes.sum() / half.sizes.sum() < 2.1
+    # Pairs that occur once are known, and few of those that never occur seem to be.
+    words = [language_model._tokens(b)[0] for b in language_model.blocks(pa.array([texts[0], " ".join(f"absent{k}" for k in range(20_000))]), 1)]
+    seen, unseen = language_model._levels(model, filters, [language_model._pairs(w, np.array([0, len(w)]))[1] for w in words])
+    assert min(seen) >= 0 and np.mean(unseen >= 0) < 0.02
+    whole = {r.doc_id: r.score for r in language_model.scored(docs, model, filters, counts).collect()}
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 1 << 16)
+    model, filters, counts = language_model.learn(docs)
+    assert len(filters) > 4
+    parts = {r.doc_id: r.score for r in language_model.scored(docs, model, filters, counts).collect()}
+    assert all(math.isclose(parts[i], whole[i], rel_tol=1e-9) for i in whole)
