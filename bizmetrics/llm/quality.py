@@ -123,7 +123,7 @@ def _moments(df: DataFrame, scale: float) -> DataFrame:
 def _measured(shares: DataFrame, estimate: DataFrame) -> DataFrame:
     n = len(FEATURES)
     cov = {(i, j): F.col(f"_c{i}{j}") + (FEATURES[list(FEATURES)[i]] ** 2 if i == j else 0) for i in range(n) for j in range(i + 1)}
-    joined = _distance([F.col(f"_m{i}") for i in range(n)], cov, shares.join(estimate, "_group"))
+    joined = _distance([F.col(f"_m{i}") for i in range(n)], cov, shares.join(estimate, "_group", "left"))
     return joined.drop(*estimate.columns[1:])
 
 
@@ -152,8 +152,8 @@ def judged(docs: DataFrame) -> DataFrame:
     of the group exceeds MAX_DISTANCE. Documents of small sources are judged with the
     others of their language, and those of small languages all together; a null
     language or source is a group like any other. Where even that leaves fewer than
-    SMALL_GROUP documents, the distance is null and only the fixed limits count. Rows
-    that repeat are judged alike. Clashing column names are replaced by these measures.
+    SMALL_GROUP documents, they are judged by the bulk of all documents. Rows that
+    repeat are judged alike. Clashing column names are replaced by these measures.
     """
     own = [c for c in docs.columns if c != "text"]
     measured = written(_shares(measures(docs)).drop("text"), "measures")
@@ -164,14 +164,13 @@ def judged(docs: DataFrame) -> DataFrame:
              .when(F.col("n_lang") >= SMALL_GROUP, F.xxhash64("lang", F.lit(2))).otherwise(F.lit(0)))
     groups = (sources.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left")
               .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "n", group.alias("_group")))
-    groups = groups.join(groups.groupBy("_group").agg(F.sum("n").alias("_size")), "_group").where(F.col("_size") >= SMALL_GROUP)
     grouped = measured.join(groups.select("_lang", "_source", "_group"), F.col("lang").eqNullSafe(F.col("_lang"))
                             & F.col("source").eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
-    grouped = written(grouped, "grouped")
-    inside = grouped.where("not base_failed and _group is not null")
-    placed = _measured(grouped.where("_group is not null"), _estimates(inside)).drop("_group")
-    alone = grouped.where("_group is null").drop("_group").withColumn("distance", F.lit(None).cast("double"))
-    result = placed.unionByName(alone)
+    grouped = written(grouped.withColumn("_group", F.coalesce("_group", F.lit(0).cast("bigint"))), "grouped")
+    inside = grouped.where("not base_failed")
+    if 0 < inside.where("_group = 0").count() < SMALL_GROUP:
+        inside = inside.where("_group != 0").unionByName(inside.withColumn("_group", F.lit(0).cast("bigint")))
+    result = _measured(grouped, _estimates(inside)).drop("_group")
     return result.select(*own, *[c for c in result.columns if c not in own]).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True)))
 

@@ -32,6 +32,16 @@ def test_outliers_are_rejected_and_the_bulk_stays(spark, sentence):
     assert len(kept) >= 396
 
 
+def test_outliers_of_small_tables_and_rare_languages_are_rejected(spark, sentence):
+    def rows(first, n, lang, mark=""):
+        return [(first + i, " ".join(w + mark for w in sentence(first + i, 60).split()), lang, "s") for i in range(n)]
+    rare = rows(1000, 20, "yy") + rows(2000, 4, "yy", "###")
+    for others in ([], rows(0, 250, "xx")):
+        docs = spark.createDataFrame(others + rare, "doc_id bigint, text string, lang string, source string")
+        kept = {r.doc_id for r in quality.accepted(docs).collect()}
+        assert {i for i, *_ in rare} & kept == set(range(1000, 1020))
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     rows = quality.judged(odd_docs).collect()
     assert len(rows) == odd_docs.count()
