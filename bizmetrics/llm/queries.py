@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontaminate, language, language_model, line_dedup, near_dedup, packing, quality, substring_dedup, toxicity)
+from . import (decontaminate, language, language_model, lexical_search, line_dedup, near_dedup, packing, quality, secret_scan,
+               source_audit, substring_dedup, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +82,30 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of each document."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each general kind, and where all of them are."""
+    general = [rule.kind for rule in secret_scan.GENERAL_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter(secrets, lambda s: s["kind"].isin(*kinds))
+
+    secrets = F.col("secrets")
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in general]
+    return (secret_scan.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", *counts, F.sha2(listed(of(*general)), 256).alias("base_sha256"),
+                    listed(secrets).alias("spans")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.divergence(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

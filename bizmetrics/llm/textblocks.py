@@ -22,6 +22,11 @@ SLAB_BYTES = 1 << 16
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Everything in ASCII but letters; all bytes of other characters belong to words.
+NO_LETTER = np.array([code < 0x80 and not chr(code).isalpha() for code in range(256)])
+#: The same, with digits as parts of words.
+NO_LETTER_OR_DIGIT = np.array([code < 0x80 and not chr(code).isalnum() for code in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _U64 = (1 << 64) - 1
 
@@ -90,10 +95,13 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         lo = hi
 
 
-def split_words(block: Block, lower: bool = False) -> Words:
-    """The words of a block in order, with a hash of each (A-Z as a-z if lower)."""
+def split_words(block: Block, lower: bool = False, between: np.ndarray = IS_SPACE) -> Words:
+    """The words of a block in order, with a hash of each (A-Z as a-z if lower).
+
+    `between` tells for each byte value whether it separates words.
+    """
     data, offsets = block.data, block.offsets
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
