@@ -21,6 +21,7 @@ from .textblocks import NO_LETTER, Words, as_signed, blocks, mix, span_keys, spl
 
 FIRST_PREFIX = 4  # bytes; each level doubles the length
 _WHOLE = np.uint64(0x5851F42D4C957F2D)  # sets a whole term apart from a prefix with the same bytes
+_BLOCK_BYTES = 8 << 20
 _BUCKET_ROWS = 500_000
 
 
@@ -34,10 +35,29 @@ def _prefix_keys(data: np.ndarray, terms: Words, lang: np.ndarray, length: int)
 def _terms_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Words, np.ndarray]]:
     """First row, bytes, terms and language hashes of each block of texts."""
     lang = batch["lang_key"].to_numpy().view(np.uint64)
-    for block in blocks(batch["text"]):
+    for block in blocks(batch["text"], _BLOCK_BYTES):
         yield block.first, block.data, split_words(block, True, NO_LETTER), lang[block.first:block.first + len(block.offsets) - 1]
 
 
+def _chosen(terms: Words, which: np.ndarray) -> Words:
+    return Words(*(values[which] for values in terms))
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
+def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The spans of data as strings, with A-Z as a-z."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    text = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
+    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text)])
+
+
 def _frequent_prefixes(texts: DataFrame, length: int, parents: np.ndarray | None, min_docs: int) -> DataFrame:
     """(key, whole): prefixes of the given length, and whole terms below it, in at least min_docs documents.
 
@@ -47,23 +67,19 @@ def _frequent_prefixes(texts: DataFrame, length: int, parents: np.ndarray | None
 
     def count(batches):
         for batch in batches:
-            found = []
             for _, data, terms, lang in _terms_of(batch):
                 if shared.value is not None:
-                    longer = terms.end - terms.start >= length // 2
-                    terms = Words(*(values[longer] for values in terms))
-                    passed = may_contain(shared.value, as_signed(_prefix_keys(data, terms, lang, length // 2)))
-                    terms = Words(*(values[passed] for values in terms))
+                    terms = _chosen(terms, terms.end - terms.start >= length // 2)
+                    terms = _chosen(terms, may_contain(shared.value, as_signed(_prefix_keys(data, terms, lang, length // 2))))
                 keys = _prefix_keys(data, terms, lang, length)
                 order = np.argsort(keys, kind="stable")  # documents stay in order within a key
-                keys, doc, whole = keys[order], terms.doc[order], (terms.end - terms.start < length)[order]
-                first = np.ones(len(keys), dtype=bool)
-                first[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
-                found.append((keys[first], whole[first]))
-            if found:
-                keys, where, n = np.unique(np.concatenate([k for k, _ in found]), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(as_signed(keys)), pa.array(np.concatenate([w for _, w in found])[where]), pa.array(n)], ["key", "whole", "n"])
+                keys, doc = keys[order], terms.doc[order]
+                new_doc = _starts(keys) | _starts(doc)
+                heads = np.flatnonzero(_starts(keys))
+                if len(heads):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(as_signed(keys[heads])), pa.array((terms.end - terms.start < length)[order[heads]]),
+                         pa.array(np.add.reduceat(new_doc.astype(np.int64), heads))], ["key", "whole", "n"])
 
     return (texts.mapInArrow(count, "key bigint, whole boolean, n bigint")
             .groupBy("key").agg(F.first("whole").alias("whole"), F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("key", "whole"))
@@ -94,38 +110,22 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            group = pd.MultiIndex.from_arrays([batch["lang"].to_pandas(), batch["source"].to_pandas()]).factorize()[0].astype(np.uint64)
-            keys, docs_of, spelled = [], [], []
+            group = pd.MultiIndex.from_arrays([batch["lang"].to_pandas(), batch["source"].to_pandas()]).factorize()[0]
             for first, data, terms, lang in _terms_of(batch):
-                key = _prefix_keys(data, terms, lang, len(data) + 1)
-                passed = may_contain(shared.value, as_signed(key))
-                terms = Words(*(values[passed] for values in terms))
-                keys.append(mix(key[passed] + group[first + terms.doc]))
-                docs_of.append(first + terms.doc)
-                spelled.append((data, terms))
-            if not keys:
-                continue
-            key, doc = np.concatenate(keys), np.concatenate(docs_of)
-            order = np.argsort(key, kind="stable")
-            key, doc = key[order], doc[order]
-            new_key, new_doc = np.ones(len(key), dtype=bool), np.ones(len(key), dtype=bool)
-            new_key[1:] = key[1:] != key[:-1]
-            new_doc[1:] = new_key[1:] | (doc[1:] != doc[:-1])
-            heads = np.flatnonzero(new_key)
-            if not len(heads):
-                continue
-            first_use = order[heads]
-            names = np.empty(len(heads), dtype=object)
-            bounds = np.cumsum([0, *map(len, keys)])
-            part = np.searchsorted(bounds, first_use, side="right") - 1
-            for i, (which, at) in enumerate(zip(part.tolist(), (first_use - bounds[part]).tolist(), strict=True)):
-                data, terms = spelled[which]
-                names[i] = data[terms.start[at]:terms.end[at]].tobytes().lower()
-            rows = pa.array(doc[heads])
-            yield pa.RecordBatch.from_arrays(
-                [batch["lang"].take(rows), batch["source"].take(rows), pa.array(names, type=pa.binary()).cast(pa.string()),
-                 pa.array(np.diff(np.append(heads, len(key)))), pa.array(np.add.reduceat(new_doc.astype(np.int64), heads))],
-                ["lang", "source", "term", "n", "n_docs"])
+                keys = _prefix_keys(data, terms, lang, len(data) + 1)
+                passed = may_contain(shared.value, as_signed(keys))
+                terms, (_, use, code) = _chosen(terms, passed), np.unique(keys[passed], return_index=True, return_inverse=True)
+                pairs, n = np.unique(code * len(lang) + terms.doc, return_counts=True)  # a term in a document
+                code, doc = pairs // max(len(lang), 1), pairs % max(len(lang), 1)
+                order = np.lexsort((group[first + doc], code))
+                heads = np.flatnonzero(_starts(code[order]) | _starts(group[first + doc[order]]))
+                if len(heads):
+                    rows = pa.array(first + doc[order[heads]])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["lang"].take(rows), batch["source"].take(rows),
+                         _spelled(data, terms.start[use], terms.end[use]).take(pa.array(code[order[heads]])),
+                         pa.array(np.add.reduceat(n[order], heads)), pa.array(np.diff(np.append(heads, len(order))))],
+                        ["lang", "source", "term", "n", "n_docs"])
 
     counted = written(texts.mapInArrow(count, "lang string, source string, term string, n bigint, n_docs bigint")
                       .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "term-counts")
