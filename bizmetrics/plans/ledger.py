@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.columns import SUM_MONEY, month_start, ratio
 from bizmetrics.operators import ledger as G
-from bizmetrics.operators.etl import merge_increment
 from bizmetrics.session import scratch_dir
 from bizmetrics.sources import api_pages as API
 from bizmetrics.sources.portal import read_learners
 from bizmetrics.sources.sinks import VersionedTable
 from bizmetrics.sources.tables import read_table
+from bizmetrics.sources.upserts import UpsertTable
 
 YEAR_START, YEAR_END = "2024-01-01", "2024-12-31"
 
@@ -32,10 +32,8 @@ def load_api_pages(pages: DataFrame, ledger_root: str, unreadable_root: str) ->
     """
     spark = pages.sparkSession
     VersionedTable(spark, unreadable_root).write(API.unreadable(pages))
-    table = VersionedTable(spark, ledger_root)
-    batch = API.current_transactions(pages)
-    merged = merge_increment(table.read(), batch, ["txn_id"], ["fetched_at", "page_no"]) if table.exists() else batch
-    table.write(merged.select(*API.TRANSACTION_COLUMNS))
+    table = UpsertTable(spark, ledger_root, ["txn_id"], ["fetched_at", "page_no"])
+    table.upsert(API.current_transactions(pages).select(*API.TRANSACTION_COLUMNS))
     return table.read()
 
 

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizmetrics.operators.etl import known_key_flag, merge_increment, sales_mart, validate_rows
+from bizmetrics.operators.etl import known_key_flag, sales_mart, validate_rows
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
 from bizmetrics.session import checkpointed, scratch_dir
 from bizmetrics.sources import receipt_drops as D
 from bizmetrics.sources.receipts import LINE_KEY, read_current_lines
 from bizmetrics.sources.sinks import VersionedTable, write_partitioned
 from bizmetrics.sources.tables import read_table
+from bizmetrics.sources.upserts import SmallFile, UpsertTable
 
 LOADED_COLUMNS = ["receipt_id", "line_no", "store_id", "product_id", "customer_id", "sold_at", "qty", "amount",
                   "cost", "is_return", "loaded_at"]
@@ -110,27 +111,30 @@ def receipt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def receipt_table(spark: SparkSession, root: str) -> UpsertTable:
+    """The receipt lines at ``root``: the latest ``loaded_at`` of a line counts, then the higher file line."""
+    return UpsertTable(spark, root, LINE_KEY, ["loaded_at", "file_line_no"])
+
+
+def as_loaded(current: DataFrame) -> DataFrame:
+    """Current lines in the columns of the receipt table; they give way to a drop line of the same time."""
+    return current.select(*LOADED_COLUMNS).withColumn("file_line_no", F.lit(0))
+
+
 def load_drops(current: DataFrame, drops: DataFrame, table_root: str, quarantine_root: str) -> DataFrame:
     """One scheduled batch load of drop lines into the receipt-line table.
 
-    ``current`` is the table's present state when the table at ``table_root`` has
-    no version yet. Rejected lines are merged into the quarantine table keyed by
-    (file, line, arrival); good lines are upserted by (receipt_id, line_no), the
-    latest ``loaded_at`` winning and then the higher file line. Each table gets a
-    new version, so a rerun with the same drops writes the same rows again.
+    ``current`` fills the table at ``table_root`` if it has no version yet. Rejected
+    lines go to the quarantine table keyed by (file, line, arrival); good lines are
+    upserted by (receipt_id, line_no). Loading the same drops again changes no row.
     """
     spark = drops.sparkSession
     parsed = D.parse_drop_lines(drops)
-    quarantine = VersionedTable(spark, quarantine_root)
-    rejected = D.rejected_lines(parsed)
-    if quarantine.exists():
-        rejected = quarantine.read().unionByName(rejected).dropDuplicates(["file_name", "line_no", "arrived_at"])
-    quarantine.write(rejected)
-
-    table = VersionedTable(spark, table_root)
-    base = table.read() if table.exists() else current.select(*LOADED_COLUMNS).withColumn("file_line_no", F.lit(0))
-    merged = merge_increment(base, D.good_lines(parsed), LINE_KEY, ["loaded_at", "file_line_no"])
-    table.write(merged.select(*LOADED_COLUMNS, "file_line_no"))
+    UpsertTable(spark, quarantine_root, ["file_name", "line_no", "arrived_at"]).upsert(D.rejected_lines(parsed))
+    table = receipt_table(spark, table_root)
+    if not table.exists():
+        table.upsert(as_loaded(current))
+    table.upsert(D.good_lines(parsed))
     return table.read().select(*LOADED_COLUMNS)
 
 
@@ -196,31 +200,42 @@ MART_SPREAD = ["store_id", "product_id"]
 MART_FIELDS = [*LINE_KEY, "sold_at", "store_id", "product_id", "qty", "amount", "is_return"]
 
 
+def build_refreshable_mart(products: DataFrame, stores: DataFrame, table_root: str, mart_root: str) -> None:
+    """Write the mart of the receipt table's latest version and note the version."""
+    table = receipt_table(products.sparkSession, table_root)
+    version = table.versions()[-1]
+    write_partitioned(sales_mart(table.read(version), products, stores), mart_root, ["day"], MART_SPREAD)
+    _reflected(products.sparkSession, mart_root).write(str(version))
+
+
+def _reflected(spark: SparkSession, mart_root: str) -> SmallFile:
+    """Holds the version of the receipt table that the mart was built from; readers of the mart skip it."""
+    return SmallFile(spark, f"{mart_root}/_receipts_version")
+
+
 def refresh_sales_mart(drops: DataFrame, products: DataFrame, stores: DataFrame, table_root: str, quarantine_root: str,
                        mart_root: str) -> DataFrame:
     """Load newly arrived drop lines, then rebuild only the mart's days whose lines changed; returns the whole mart.
 
     The receipt-line table at ``table_root`` and the mart at ``mart_root`` exist already. A day counts
-    as changed when a line came, went or differs in a value the mart shows, so loading the same
-    drops again rewrites nothing. A day left without lines is overwritten by one row with
-    ``lines`` = 0, which ``read_mart`` leaves out.
+    as changed when a line came, went or differs in a value the mart shows since the version that
+    the mart reflects. So loading the same drops again rewrites nothing, and a refresh that
+    stopped halfway is completed by the next one. A day left without lines is overwritten with no rows.
     """
-    table = VersionedTable(drops.sparkSession, table_root)
-    before = table.read()
-    after = load_drops(before, drops, table_root, quarantine_root)
-    loaded = D.good_lines(D.parse_drop_lines(drops)).select(*LINE_KEY).distinct()
-    old, new = (t.join(loaded, list(LINE_KEY), "left_semi").select(*MART_FIELDS) for t in (before, after))
+    spark = drops.sparkSession
+    load_drops(None, drops, table_root, quarantine_root)
+    table, reflected = receipt_table(spark, table_root), _reflected(spark, mart_root)
+    built, latest = int(reflected.read()), table.versions()[-1]
+    loaded = table.loaded_since(built).select(*LINE_KEY).distinct()
+    old, new = (table.read(v, holding=loaded).join(loaded, list(LINE_KEY), "left_semi").select(*MART_FIELDS) for v in (built, latest))
     days = checkpointed(old.exceptAll(new).unionByName(new.exceptAll(old)).select(F.to_date("sold_at").alias("day")).distinct())
-    lines = after.withColumn("day", F.to_date("sold_at")).join(days, "day", "left_semi")
-    emptied = days.join(lines.select("day").distinct(), "day", "left_anti").withColumn("lines", F.lit(0).cast("bigint"))
-    rebuilt = sales_mart(lines, products, stores).unionByName(emptied, allowMissingColumns=True)
+    lines = table.read(latest).withColumn("day", F.to_date("sold_at")).join(days, "day", "left_semi")
+    rebuilt = sales_mart(lines, products, stores)
     write_partitioned(rebuilt, mart_root, ["day"], MART_SPREAD)
-    return read_mart(drops.sparkSession, mart_root).select(*rebuilt.columns)
-
-
-def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
-    """The mart's rows, without the marks of days that have no lines left."""
-    return spark.read.parquet(mart_root).where("lines > 0")
+    for emptied in days.join(lines.select("day").distinct(), "day", "left_anti").collect():  # days of the calendar
+        rebuilt.drop("day").limit(0).write.mode("overwrite").parquet(f"{mart_root}/day={emptied.day}")
+    reflected.write(str(latest))
+    return spark.read.parquet(mart_root).select(*rebuilt.columns)
 
 
 def sales_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +243,8 @@ def sales_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "sales_mart_refresh")
     table_root, mart_root = os.path.join(root, "receipt_lines"), os.path.join(root, "mart")
     products, stores = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "pharmacies")
-    table = VersionedTable(spark, table_root)
-    table.write(read_current_lines(spark, data_dir).select(*LOADED_COLUMNS).withColumn("file_line_no", F.lit(0)))
-    write_partitioned(sales_mart(table.read(), products, stores), mart_root, ["day"], MART_SPREAD)
+    receipt_table(spark, table_root).upsert(as_loaded(read_current_lines(spark, data_dir)))
+    build_refreshable_mart(products, stores, table_root, mart_root)
     return refresh_sales_mart(read_table(spark, data_dir, "receipt_drops"), products, stores, table_root,
                               os.path.join(root, "quarantine"), mart_root)
 

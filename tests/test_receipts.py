@@ -37,7 +37,7 @@ def test_batch_load_rerun_changes_nothing(spark, sf01, tmp_path):
     rows1 = sorted(map(tuple, first.collect()))
     second = P.load_drops(current, drops, str(tmp_path / "t"), str(tmp_path / "q"))
     assert sorted(map(tuple, second.collect())) == rows1
-    q = spark.read.parquet(sorted((tmp_path / "q").iterdir())[-1].as_posix())
+    q = P.UpsertTable(spark, str(tmp_path / "q"), ["file_name", "line_no", "arrived_at"]).read()
     assert q.count() == q.dropDuplicates(["file_name", "line_no", "arrived_at"]).count()
 
 

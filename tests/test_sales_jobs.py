@@ -76,7 +76,8 @@ def test_steps_out_of_order_do_not_count(spark, tmp_path):
         ("ad", 2, None), ("ad", 2, 1.0), ("ad", 1, 0.5), ("ad", 0, 0.0), ("ad", 0, None)]
 
 
-def test_refresh_moves_a_corrected_line_and_leaves_other_days_alone(spark, tmp_path):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_refresh_moves_a_corrected_line_and_leaves_other_days_alone(spark, tmp_path, stopped):
     line = {"store_id": 1, "product_id": 5, "qty": Decimal(1), "amount": Decimal(10), "is_return": False, "loaded_at": dt.datetime(2024, 2, 1)}
     save(spark, tmp_path, "receipt_lines", [line | {"receipt_id": 1, "line_no": 1, "sold_at": dt.datetime(2024, 1, 1, 9)},
                                             line | {"receipt_id": 2, "line_no": 1, "sold_at": dt.datetime(2024, 1, 2, 9)}])
@@ -88,17 +89,19 @@ def test_refresh_moves_a_corrected_line_and_leaves_other_days_alone(spark, tmp_p
         save(spark, tmp_path, name, [])
     data = str(tmp_path)
     roots = [f"{data}/state/{name}" for name in ("lines", "quarantine", "mart")]
-    table = receipts.VersionedTable(spark, roots[0])
-    table.write(receipts.read_current_lines(spark, data).select(*receipts.LOADED_COLUMNS).withColumn("file_line_no", receipts.F.lit(0)))
+    receipts.receipt_table(spark, roots[0]).upsert(receipts.as_loaded(receipts.read_current_lines(spark, data)))
     tables = [receipts.read_table(spark, data, name) for name in ("receipt_drops", "products", "pharmacies")]
-    receipts.write_partitioned(receipts.sales_mart(table.read(), *tables[1:]), roots[2], ["day"], receipts.MART_SPREAD)
+    receipts.build_refreshable_mart(*tables[1:], roots[0], roots[2])
 
     def files():
         return {str(p): p.stat().st_mtime_ns for p in (tmp_path / "state" / "mart").glob("day=*/*.parquet")}
 
     start = files()
+    if stopped:  # an earlier refresh loaded the lines and ended before it came to the mart
+        receipts.load_drops(None, tables[0], *roots[:2])
     got = {r.day.day: (r.lines, r.net) for r in receipts.refresh_sales_mart(*tables, *roots).collect()}
     assert got == {2: (1, 10), 3: (1, 30)}
+    assert spark.read.parquet(roots[2]).count() == 2  # the first day has no row left, whoever reads the files
     first = files()
     assert {p for p in start if "2024-01-02" in p} <= set(first)
     assert {r.day.day: (r.lines, r.net) for r in receipts.refresh_sales_mart(*tables, *roots).collect()} == got
