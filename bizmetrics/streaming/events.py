@@ -1,8 +1,9 @@
 """Daily active learners kept current from the portal event log read as a stream.
 
-Events are never dropped for lateness: every micro-batch keeps the events it has
-not seen before (by event_id) in an append-only store partitioned by event day,
-and recomputes the distinct users and events of only the days it touched.
+Events are never dropped for lateness: every micro-batch adds its events to the seen
+ones, each event_id once, and recomputes the distinct users and events of only the
+days it touched. Copies of an event have the same day, and a batch opens only the
+buckets of its own days.
 """
 
 from __future__ import annotations
@@ -11,40 +12,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bizmetrics.sources.tables import SCHEMAS
-from bizmetrics.streaming.landing import BatchTable
-
-SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
-                            T.StructField("day", T.DateType())])
-DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("dau", T.LongType()),
-                             T.StructField("events", T.LongType())])
-
+from bizmetrics.sources.upserts import UpsertTable
 
 class DailyActiveStream:
     """Seen events and daily actives under ``root``, with the stream's checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.seen = BatchTable(spark, os.path.join(root, "seen_events"), ("day",))
-        self.daily = BatchTable(spark, os.path.join(root, "daily_active"))
+        self.seen = UpsertTable(spark, os.path.join(root, "seen_events"), ["event_id"], bucket_by=["day"])
+        self.daily = UpsertTable(spark, os.path.join(root, "daily_active"), ["day"])
         self.checkpoint = os.path.join(root, "_checkpoint")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id
-        events = (batch.where(F.col("user_id").isNotNull())
-                  .select("event_id", "user_id", F.to_date("ts").alias("day")).dropDuplicates(["event_id"]))
-        before = self.seen.read_all(SEEN_SCHEMA, upto=version - 1)
-        new = events if before is None else events.join(before.select("event_id"), "event_id", "left_anti")
-        self.seen.write(new, version)
-        touched = new.select("day").distinct()
-        everything = self.seen.read_all(SEEN_SCHEMA, upto=version)
-        fresh = (everything.join(touched, "day", "left_semi").groupBy("day")
-                 .agg(F.countDistinct("user_id").alias("dau"), F.count("*").alias("events")))
-        prev = self.daily.read_before(version, DAILY_SCHEMA)
-        kept = prev.join(touched, "day", "left_anti") if prev is not None else None
-        self.daily.write(fresh if kept is None else kept.unionByName(fresh), version)
+    def process(self, batch: DataFrame, version: int) -> None:
+        events = batch.where(F.col("user_id").isNotNull()).select("event_id", "user_id", F.to_date("ts").alias("day")).persist()
+        self.seen.upsert(events, version)
+        days = events.select("day").distinct()
+        self.daily.upsert(self.seen.read(version, days).join(days, "day", "left_semi").groupBy("day")
+                          .agg(F.countDistinct("user_id").alias("dau"), F.count("*").alias("events")), version)
+        events.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
         reader = self.spark.readStream.schema(SCHEMAS["portal_events"])
@@ -55,4 +42,4 @@ class DailyActiveStream:
         query.awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.daily.read_latest(DAILY_SCHEMA)
+        return self.daily.read()

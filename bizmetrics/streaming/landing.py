@@ -1,40 +1,33 @@
-"""Landing folders and batch-keyed tables shared by the incremental loads.
+"""Landing folders and append-only tables shared by the incremental loads.
 
-A landing folder receives files over time; each arriving copy is its own file
-named ``<copy id>--<hex of the UTF-8 original name>``, so a re-sent file is a new
-file and is picked up again, and no character of the original name needs escaping. The file's modification time is its arrival time.
-
-Micro-batch outputs are written as versions keyed by the batch id: batch N
-reads the newest version older than N and overwrites version N. A batch that
-is replayed after a failure therefore rewrites exactly the same rows, which
-makes the sinks idempotent on top of the checkpointed source offsets.
+Every arriving copy of a file lands in a folder of its own, named for its arrival and its
+original name, so a file that is sent again is picked up again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-MARKS = "_versions"
 
 
-def landed_name(copy_id: str, original: str) -> str:
-    """The file name under which one copy of ``original`` lands."""
-    return f"{copy_id}--{original.encode('utf-8').hex()}"
+def copy_folder(file_name: Column, arrived_at: Column) -> Column:
+    """``<microseconds>-<name in hex>``: the value of ``copy=`` in the folder of one copy of a file."""
+    return F.concat(F.unix_micros(arrived_at).cast("string"), F.lit("-"), F.lower(F.hex(F.encode(file_name, "UTF-8"))))
 
 
 def read_landed_text(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Stream of landed text files: one row per file with file_name, arrived_at and the whole text."""
-    reader = spark.readStream.schema(TEXT_SCHEMA)
+    reader = spark.readStream.schema(TEXT_SCHEMA).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(landing, wholetext=True)
-    base = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    original = F.decode(F.unhex(F.regexp_extract(base, r"^[^-]+--([0-9a-f]*)$", 1)), "UTF-8")
-    return files.select(original.alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
-                        F.col("value").alias("text"))
+    folder = r"/copy=([0-9]+)-([0-9a-f]*)/[^/]*$"
+    path = F.col("_metadata.file_path")
+    return reader.text(landing, wholetext=True).select(
+        F.decode(F.unhex(F.regexp_extract(path, folder, 2)), "UTF-8").alias("file_name"),
+        F.timestamp_micros(F.regexp_extract(path, folder, 1).cast("bigint")).alias("arrived_at"), F.col("value").alias("text"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -45,60 +38,17 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 class BatchTable:
-    """A table whose micro-batch versions are partitions ``batch=<n>`` of one Parquet folder.
+    """Rows that micro-batches only ever add, one partition ``batch=<n>`` each.
 
-    An empty file per version, written last, commits it, so a version without rows exists too.
-    Writes replace only their own batch partition (dynamic partition overwrite),
-    and reads filter on the batch column, so a read is one pruned scan however
-    many batches there have been. ``partition_by`` adds partition columns below
-    the batch (for example a day, so readers of a few days prune the rest).
+    A write replaces its own batch's partition, so a batch that is replayed after a
+    failure leaves the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ()):
-        self.spark = spark
-        self.root = root
-        self.partition_by = tuple(partition_by)
-
-    def _committed(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        marks = jvm.org.apache.hadoop.fs.Path(path, MARKS)
-        if not fs.exists(marks):
-            return []
-        return sorted(int(status.getPath().getName()) for status in fs.listStatus(marks))
-
-    def _read(self, schema: T.StructType, cond) -> DataFrame:
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        return self.spark.read.schema(full).parquet(self.root).where(cond).drop("batch")
-
-    def latest_before(self, version: int) -> int | None:
-        older = [v for v in self._committed() if v < version]
-        return older[-1] if older else None
-
-    def read_version(self, version: int, schema: T.StructType) -> DataFrame:
-        return self._read(schema, F.col("batch") == version)
-
-    def read_before(self, version: int, schema: T.StructType) -> DataFrame | None:
-        v = self.latest_before(version)
-        return None if v is None else self.read_version(v, schema)
-
-    def read_latest(self, schema: T.StructType) -> DataFrame:
-        return self.read_version(self._committed()[-1], schema)
-
-    def read_all(self, schema: T.StructType, upto: int | None = None) -> DataFrame | None:
-        """Every committed version up to ``upto`` together (for append-only stores)."""
-        versions = [v for v in self._committed() if upto is None or v <= upto]
-        if not versions:
-            return None
-        return self._read(schema, F.col("batch") <= versions[-1])
-
-    def write(self, df: DataFrame, version: int) -> None:
-        (df.withColumn("batch", F.lit(version).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *self.partition_by).parquet(self.root))
-        jvm = self.spark.sparkContext._jvm
-        mark = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{MARKS}/{version}")
-        mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
-
-    def exists(self) -> bool:
-        return bool(self._committed())
+    def __init__(self, root: str, schema: T.StructType):
+        self.root, self.schema = root, schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.root)

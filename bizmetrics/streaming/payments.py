@@ -1,10 +1,11 @@
 """Continuous detection of payment-limit breaches from gateway log files streamed into a landing folder.
 
 Each micro-batch parses its lines, quarantines payment lines that do not parse,
-adds the valid payments to an append-only store, and recomputes the breaches of
+adds the valid payments to the stored ones, and recomputes the breaches of
 only the payers it touched from all their payments so far - so payments that
 arrive out of time order are still placed by timestamp, and a replayed batch
-gives the same alerts.
+gives the same alerts. Payments are stored by id and by payer, so a batch opens
+only the buckets of its own payments and payers.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizmetrics.operators.dedup import latest_per_key
 from bizmetrics.operators.payments import rule_breaches
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.tables import MONEY
+from bizmetrics.sources.upserts import UpsertTable
 from bizmetrics.streaming.landing import BatchTable, read_landed_text, split_lines
 
 PAYMENT_SCHEMA = T.StructType([
@@ -27,40 +28,49 @@ PAYMENT_SCHEMA = T.StructType([
     T.StructField("merchant", T.StringType()), T.StructField("method", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("host", T.StringType()),
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
-ALERT_SCHEMA = T.StructType([
-    T.StructField("payer_id", T.LongType()), T.StructField("rule", T.StringType()),
-    T.StructField("first_breach_ts", T.TimestampType()), T.StructField("breaches", T.LongType())])
-REJECT_SCHEMA = L.LOG_LINE_SCHEMA
+NEWEST_LINE = ["ts", "host", "file_name", "line_no"]
 
 
 class ViolationStream:
-    """Payment store, quarantine and alert table under ``root``, with the stream's checkpoint."""
+    """Payments, quarantine and alerts under ``root``, with the stream's checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.payments = BatchTable(spark, os.path.join(root, "payments"))
-        self.quarantine = BatchTable(spark, os.path.join(root, "quarantine"))
-        self.alerts = BatchTable(spark, os.path.join(root, "alerts"))
+        self.payments = UpsertTable(spark, os.path.join(root, "payments"), ["payment_id"], NEWEST_LINE)
+        self.by_payer = UpsertTable(spark, os.path.join(root, "payments_by_payer"), ["payer_id", "payment_id"], NEWEST_LINE)
+        self.alerts = UpsertTable(spark, os.path.join(root, "alerts"), ["payer_id"])
+        self.quarantine = BatchTable(os.path.join(root, "quarantine"), L.LOG_LINE_SCHEMA)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id
+    def _changes(self, parsed: DataFrame, version: int) -> DataFrame:
+        """Current rows of the batch's payments by payer.
+
+        A payment can be logged again under another payer; the earlier payer's row is
+        then replaced by one that is marked as moved.
+        """
+        ids = parsed.select("payment_id").distinct()
+        now = self.payments.read(version, ids).join(ids, "payment_id", "left_semi").withColumn("moved", F.lit(False))
+        before = self.payments.read_before(version, ids)
+        if before is None:
+            return now
+        earlier = before.select("payment_id", F.col("payer_id").alias("earlier_payer"))
+        left = now.join(earlier, "payment_id").where("earlier_payer <> payer_id")
+        return now.unionByName(left.withColumn("payer_id", F.col("earlier_payer")).withColumn("moved", F.lit(True)).drop("earlier_payer"))
+
+    def process(self, batch: DataFrame, version: int) -> None:
         log = batch.select(F.split("file_name", "/")[0].alias("host"), "file_name",
                            F.col("line_no").cast("bigint").alias("line_no"), "line").persist()
         self.quarantine.write(L.rejected_payment_lines(log), version)
-        parsed = L.parse_payment_lines(log).where(F.col("valid"))
-        self.payments.write(parsed.select(*PAYMENT_SCHEMA.fieldNames()), version)
-        # A payment can be logged again under another payer, so its earlier payers change as well,
-        # and the newest line of a payment is found before payments are taken by payer.
-        seen = self.payments.read_all(PAYMENT_SCHEMA, upto=version)
-        touched = seen.join(parsed.select("payment_id").distinct(), "payment_id", "left_semi").select("payer_id").distinct()
-        related = seen.join(touched, "payer_id", "left_semi").select("payment_id").distinct()
-        current = latest_per_key(seen.join(related, "payment_id", "left_semi"), ["payment_id"], ["ts"],
-                                 tiebreak=["host", "file_name", "line_no"]).join(touched, "payer_id", "left_semi")
-        fresh = rule_breaches(current.where(F.col("status") == "success"))
-        prev = self.alerts.read_before(version, ALERT_SCHEMA)
-        kept = prev.join(touched, "payer_id", "left_anti") if prev is not None else None
-        self.alerts.write(fresh if kept is None else kept.unionByName(fresh), version)
+        parsed = L.parse_payment_lines(log).where(F.col("valid")).select(*PAYMENT_SCHEMA.fieldNames())
+        self.payments.upsert(parsed, version)
+        changes = self._changes(parsed, version).persist()
+        self.by_payer.upsert(changes, version)
+        payers = changes.select("payer_id").distinct()
+        theirs = self.by_payer.read(version, payers).join(payers, "payer_id", "left_semi")
+        breaches = rule_breaches(theirs.where("status = 'success' and not moved"))
+        listed = breaches.groupBy("payer_id").agg(F.collect_list(F.struct("rule", "first_breach_ts", "breaches")).alias("found"))  # one for each rule
+        self.alerts.upsert(payers.join(listed, "payer_id", "left"), version)
+        changes.unpersist()
         log.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
@@ -70,7 +80,7 @@ class ViolationStream:
         query.awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.alerts.read_latest(ALERT_SCHEMA)
+        return self.alerts.read().select("payer_id", F.inline("found"))
 
-    def quarantined(self) -> DataFrame | None:
-        return self.quarantine.read_all(REJECT_SCHEMA)
+    def quarantined(self) -> DataFrame:
+        return self.quarantine.read(self.spark)

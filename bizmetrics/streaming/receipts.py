@@ -3,7 +3,7 @@ with per-pharmacy daily totals kept current.
 
 Each micro-batch parses and validates its files' lines, writes the rejected
 lines to the quarantine store, upserts the good lines by (receipt_id, line_no)
-and recomputes the daily totals of only the (store, day) pairs the batch
+and changes the daily totals of only the (store, day) pairs the batch
 touched - including the day a corrected line used to belong to.
 """
 
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmetrics.functions.columns import SUM_MONEY, money_sum, return_only, sale_only
-from bizmetrics.operators.etl import merge_increment
 from bizmetrics.sources import receipt_drops as D
 from bizmetrics.sources.receipts import LINE_KEY
 from bizmetrics.sources.tables import MONEY, QTY
+from bizmetrics.sources.upserts import UpsertTable
 from bizmetrics.streaming.landing import BatchTable, read_landed_text, split_lines
 
 LINE_SCHEMA = T.StructType([
@@ -33,6 +33,7 @@ KPI_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("lines", T.LongType()),
     T.StructField("revenue", T.DecimalType(38, 4)), T.StructField("returns", T.DecimalType(38, 4)),
     T.StructField("net", T.DecimalType(38, 4)), T.StructField("receipts", T.LongType())])
+TOTALS = [field.name for field in KPI_SCHEMA.fields[2:]]
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("arrived_at", T.TimestampType()), T.StructField("line", T.StringType()),
@@ -48,43 +49,50 @@ def store_day_kpis(lines: DataFrame) -> DataFrame:
                       (F.col("revenue") - F.col("returns")).cast(SUM_MONEY).alias("net"), "receipts")
 
 
+def _change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What the store-day totals gain, or lose where negative, when some receipts change from before to after."""
+    gained, lost = store_day_kpis(after), store_day_kpis(before)
+    return _summed(gained.unionByName(lost.select("store_id", "day", *[(-F.col(c)).cast(KPI_SCHEMA[c].dataType).alias(c) for c in TOTALS])))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("store_id", "day").agg(*[F.sum(c).cast(KPI_SCHEMA[c].dataType).alias(c) for c in TOTALS])
+
+
 class ReceiptStream:
-    """The tables of one automatic load under ``root``: lines, quarantine, store-day totals, checkpoint."""
+    """The tables of one automatic load under ``root``: lines, quarantine, store-day totals, checkpoint.
+
+    All lines of a receipt lie in one bucket. So a batch reads the buckets of its own receipts,
+    and adds to the totals by how much these receipts changed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.lines = BatchTable(spark, os.path.join(root, "receipt_lines"))
-        self.kpis = BatchTable(spark, os.path.join(root, "store_day_kpis"))
-        self.quarantine = BatchTable(spark, os.path.join(root, "quarantine"))
+        self.lines = UpsertTable(spark, os.path.join(root, "receipt_lines"), LINE_KEY, ["loaded_at", "file_line_no"])
+        self.kpis = UpsertTable(spark, os.path.join(root, "store_day_kpis"), ["store_id", "day"])
+        self.quarantine = BatchTable(os.path.join(root, "quarantine"), QUARANTINE_SCHEMA)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def initialize(self, current_lines: DataFrame) -> None:
         """Version 0 of the line and totals tables: the current lines before any drop file."""
-        if self.lines.exists():
-            return
-        base = current_lines.select(*[f.name for f in LINE_SCHEMA.fields if f.name != "file_line_no"]).withColumn(
-            "file_line_no", F.lit(0))
-        self.lines.write(base, 0)
-        self.kpis.write(store_day_kpis(self.lines.read_latest(LINE_SCHEMA)), 0)
+        columns = [f.name for f in LINE_SCHEMA.fields if f.name != "file_line_no"]
+        self.lines.upsert(current_lines.select(*columns).withColumn("file_line_no", F.lit(0)), 0)
+        self.kpis.upsert(store_day_kpis(self.lines.read(0)), 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         drops = batch.select("file_name", "line_no", "line", "arrived_at").persist()
         parsed = D.parse_drop_lines(drops)
-        self.quarantine.write(D.rejected_lines(parsed), version)
-        prev = self.lines.read_before(version, LINE_SCHEMA)
+        self.quarantine.write(D.rejected_lines(parsed), batch_id)
         good = D.good_lines(parsed)
-        self.lines.write(merge_increment(prev, good, LINE_KEY, ["loaded_at", "file_line_no"]), version)
-        # Store-days touched: where the new versions fall and where the replaced versions were.
-        replaced = prev.join(good.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
-        touched = (good.select("store_id", F.to_date("sold_at").alias("day"))
-                   .unionByName(replaced.select("store_id", F.to_date("sold_at").alias("day"))).distinct())
-        now = self.lines.read_version(version, LINE_SCHEMA)
-        fresh = store_day_kpis(now.join(touched, (now.store_id == touched.store_id)
-                                        & (F.to_date(now.sold_at) == touched.day), "left_semi"))
-        kept = self.kpis.read_before(version, KPI_SCHEMA).join(touched, ["store_id", "day"], "left_anti")
-        self.kpis.write(kept.unionByName(fresh), version)
+        self.lines.upsert(good, version)
+        receipts = good.select("receipt_id").distinct()
+        before, after = (t.join(receipts, "receipt_id", "left_semi")
+                         for t in (self.lines.read_before(version, receipts), self.lines.read(version, receipts)))
+        change = _change(before, after).persist()
+        touched = self.kpis.read_before(version, change).join(change, ["store_id", "day"], "left_semi")
+        self.kpis.upsert(_summed(touched.unionByName(change)), version)
+        change.unpersist()
         drops.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
@@ -95,10 +103,11 @@ class ReceiptStream:
         query.awaitTermination()
 
     def current_lines(self) -> DataFrame:
-        return self.lines.read_latest(LINE_SCHEMA).drop("file_line_no")
+        return self.lines.read().drop("file_line_no")
 
     def store_day_totals(self) -> DataFrame:
-        return self.kpis.read_latest(KPI_SCHEMA)
+        """Totals of the days that have lines."""
+        return self.kpis.read().where("lines > 0")
 
-    def quarantined(self) -> DataFrame | None:
-        return self.quarantine.read_all(QUARANTINE_SCHEMA)
+    def quarantined(self) -> DataFrame:
+        return self.quarantine.read(self.spark)
