@@ -61,7 +61,7 @@ class ViolationStream:
         log = batch.select(F.split("file_name", "/")[0].alias("host"), "file_name",
                            F.col("line_no").cast("bigint").alias("line_no"), "line").persist()
         self.quarantine.write(L.rejected_payment_lines(log), version)
-        parsed = L.parse_payment_lines(log).where(F.col("valid")).select(*PAYMENT_SCHEMA.fieldNames())
+        parsed = L.parse_payment_lines(log).where(F.col("valid")).select(*PAYMENT_SCHEMA.fieldNames()).persist()
         self.payments.upsert(parsed, version)
         changes = self._changes(parsed, version).persist()
         self.by_payer.upsert(changes, version)
@@ -70,8 +70,8 @@ class ViolationStream:
         breaches = rule_breaches(theirs.where("status = 'success' and not moved"))
         listed = breaches.groupBy("payer_id").agg(F.collect_list(F.struct("rule", "first_breach_ts", "breaches")).alias("found"))  # one for each rule
         self.alerts.upsert(payers.join(listed, "payer_id", "left"), version)
-        changes.unpersist()
-        log.unpersist()
+        for frame in (changes, parsed, log):
+            frame.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
         stream = split_lines(read_landed_text(self.spark, landing, max_files))

@@ -84,7 +84,7 @@ class ReceiptStream:
         drops = batch.select("file_name", "line_no", "line", "arrived_at").persist()
         parsed = D.parse_drop_lines(drops)
         self.quarantine.write(D.rejected_lines(parsed), batch_id)
-        good = D.good_lines(parsed)
+        good = D.good_lines(parsed).persist()
         self.lines.upsert(good, version)
         receipts = good.select("receipt_id").distinct()
         before, after = (t.join(receipts, "receipt_id", "left_semi")
@@ -92,8 +92,8 @@ class ReceiptStream:
         change = _change(before, after).persist()
         touched = self.kpis.read_before(version, change).join(change, ["store_id", "day"], "left_semi")
         self.kpis.upsert(_summed(touched.unionByName(change)), version)
-        change.unpersist()
-        drops.unpersist()
+        for frame in (change, good, drops):
+            frame.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
         """Process every file landed so far, then stop; a later call resumes from the checkpoint."""
