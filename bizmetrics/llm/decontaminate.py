@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .expressions import let
+from .expressions import let, unused_name
 from .tables import may_contain, membership_bits, written
 from .textblocks import Words, as_signed, blocks, list_column, mix, salts, split_words
 
@@ -131,5 +131,6 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without the documents that hold a benchmark passage; columns and other rows stay as they are."""
-    found = benchmark_passages(docs, benchmark).select(F.col("text_key").alias("_found")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("_found"), "left_anti")
+    key = unused_name(docs, "text_key")
+    found = benchmark_passages(docs, benchmark).select(F.col("text_key").alias(key)).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col(key), "left_anti")

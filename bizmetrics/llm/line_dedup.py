@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .expressions import WHITE, has_word, let, words_of
+from .expressions import WHITE, has_word, let, unused_name, words_of
 from .tables import written
 
 MIN_WORDS = 50
@@ -63,16 +63,23 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     the earliest place. removed_lines holds the deleted lines' numbers, from 0, and is
     empty where nothing was deleted. Lines match when they are equal up to white space
     at their ends; lines without a word always stay. Rows equal in doc_id and text are one
-    document and get the same result. A null text stays null.
+    document and get the same result. A null text stays null. An older column
+    removed_lines is replaced.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    gone = repeated_lines(keyed.where("text is not null").select("doc_id", "row_key", "text")).withColumnRenamed("lines", "removed_lines")
-    joined = keyed.join(gone, "row_key", "left").drop("row_key")
+    return _cleaned(docs.drop("removed_lines"), "removed_lines")
+
+
+def _cleaned(docs: DataFrame, removed: str) -> DataFrame:
+    """docs without later copies of passages, and the removed lines in a column of the given name."""
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    gone = repeated_lines(keyed.where("text is not null").select("doc_id", F.col(key).alias("row_key"), "text")).toDF(key, removed)
+    joined = keyed.join(gone, key, "left").drop(key)
     kept = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines")), lambda i: F.get(lines, i)), "\n"))
-    return (joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-            .select(*docs.columns, "removed_lines"))
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed)), lambda i: F.get(lines, i)), "\n"))
+    return (joined.withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(kept))
+            .withColumn(removed, F.coalesce(removed, F.array().cast("array<int>")))
+            .select(*docs.columns, removed))
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
@@ -81,7 +88,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     n_chars, where there is such a column, follows the text. Documents that lose their
     last word go; those that had none before stay.
     """
-    cleaned = without_repeated_lines(docs).where((F.size("removed_lines") == 0) | has_word(F.col("text"))).drop("removed_lines")
+    removed = unused_name(docs, "removed_lines")
+    cleaned = _cleaned(docs, removed).where((F.size(removed) == 0) | has_word(F.col("text"))).drop(removed)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .expressions import unused_name
 from .tables import may_contain, membership_bits, written
 from .textblocks import Block, as_signed, blocks, list_column, mix, salts, split_words
 
@@ -245,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 def deduplicated(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """docs with their columns, reduced to one document of each group; equal rows become one."""
-    gone = (_judged(docs, similarity).where("not kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key")).distinct())
-    rest = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left_anti")
+    gone_id, text_key = unused_name(docs, "gone_id"), unused_name(docs, "text_key")
+    gone = _judged(docs, similarity).where("not kept").select("doc_id", "text_key").distinct().toDF(gone_id, text_key)
+    rest = docs.join(gone, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.xxhash64("text") == F.col(text_key)), "left_anti")
     return rest.dropDuplicates(["doc_id", "text"])

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .expressions import WHITE, has_word, let, words_of
+from .expressions import WHITE, has_word, let, unused_name, words_of
 from .tables import written
 
 WINDOW = 5
@@ -177,6 +177,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def accepted(docs: DataFrame) -> DataFrame:
     """The rows of docs that judged() keeps, with their columns as they are."""
-    verdicts = judged(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("_text_key")))
-    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("_id"), "_text_key").distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left_anti")
+    rejected_id, text_key = unused_name(docs, "rejected_id"), unused_name(docs, "text_key")
+    verdicts = judged(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key")))
+    rejected = verdicts.where("not kept").select("doc_id", "text_key").distinct().toDF(rejected_id, text_key)
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(rejected_id)) & (F.xxhash64("text") == F.col(text_key)), "left_anti")

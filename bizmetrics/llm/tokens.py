@@ -7,6 +7,7 @@ import json
 
 import numpy as np
 import tiktoken
+import tokenizers
 
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,8 +35,16 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.cache
+def _patient(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
 def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    return tokenizer.encode_to_numpy(text, allowed_special="all")
+    try:
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million blanks in a row are too many for its regular expression
+        return np.array(_patient(tokenizer.name).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 @functools.cache

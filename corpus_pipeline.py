@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir), where sf_dir is the folder with the other tables
 of the corpus, and returns documents with the same columns; the last returns pieces of
 training sequences. The result of each stage is written before the next one reads it.
+
+Null and empty texts fail the first stage. Rows that are equal in doc_id and text are judged
+alike until near dedup leaves one of them. Other columns are passed on, whatever their names.
 """
 
 from __future__ import annotations
