@@ -1,6 +1,9 @@
 """Balance-API jobs against equivalent DuckDB SQL, the ledger worked example and the balance law."""
 
 import datetime as dt
+import random
+import statistics
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -31,7 +34,7 @@ def test_ledger_worked_example(spark):
     ledger = spark.createDataFrame(rows, "txn_id long, user_id long, created_at timestamp, signed_amount decimal(18,4)")
     bal = [r["balance"] for r in G.running_balance(ledger).orderBy("txn_id").collect()]
     assert bal == [Decimal(100), Decimal(70), Decimal(-20)]
-    days = {r["day"].day: r["total"] for r in G.daily_balances(ledger, "2024-01-01", "2024-01-03").collect()}
+    days = {r["day"].day: r["total"] for r in G.G.daily_balances(ledger, "2024-01-01", "2024-01-03").collect()}
     assert days == {1: Decimal(70), 2: Decimal(70), 3: Decimal(-20)}
 
 
@@ -47,3 +50,19 @@ def test_reload_changes_nothing(spark, sf01, tmp_path):
     first = sorted(map(tuple, P.load_api_pages(pages, str(tmp_path / "l"), str(tmp_path / "u")).collect()))
     second = sorted(map(tuple, P.load_api_pages(pages, str(tmp_path / "l"), str(tmp_path / "u")).collect()))
     assert first == second
+
+
+@pytest.mark.parametrize("ranges", [2, 128])
+def test_daily_median_equals_sorting_all_balances(spark, ranges):
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randrange(-5, 12), hours=rng.randrange(24)),
+             Decimal(rng.choice([-5, 0, 5, 5, 10]))) for _ in range(150)]
+    ledger = spark.createDataFrame(rows, "user_id bigint, created_at timestamp, signed_amount decimal(18,4)")
+    got = {r.day: (r.users, r.total, r.median) for r in G.daily_balances(ledger, "2024-01-01", "2024-01-10", ranges).collect()}
+    assert len(got) == 10
+    for day, (users, total, median) in got.items():
+        balances = defaultdict(Decimal)
+        for user, at, amount in rows:
+            if at.date() <= day:
+                balances[user] += amount
+        assert (users, total, median) == (len(balances), sum(balances.values()), float(statistics.median(balances.values())))
