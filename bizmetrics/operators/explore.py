@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmetrics.functions.running import prefix_sum
+from bizmetrics.session import checkpointed
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -24,9 +25,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 
     Returns ``by``, ``p`` and ``q`` (double), one row per non-empty group and probability.
     """
-    by = list(by)
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_x"))
               .agg(F.count("*").alias("_c")))
+    return _quantiles_of_counts(counts, probs, list(by))
+
+
+def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: list[str]) -> DataFrame:
+    """Quantiles of values _x that occur _c times each."""
     ranked = prefix_sum(counts, "_c", "_x", False, [], by, out="_cum", inclusive=True, group_total="_n")
     first, last, x = F.col("_cum") - F.col("_c"), F.col("_cum"), F.col("_x").cast("double")
     picks = []
@@ -95,18 +100,15 @@ def profile_columns(df: DataFrame, exact: bool = True, columns: Sequence[str] |
     if not exact:
         return profile
 
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("_s"))
-        for f in fields])).alias("_e")).select("_e.*")
-    distinct = (long.where(F.col("_s").isNotNull()).distinct()
-                .groupBy("column_name").agg(F.count("*").alias("_distinct")))
+    # Each value of each column with its number of rows, for distinct counts and quartiles alike.
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("_s")) for f in fields])))
+    values = checkpointed(values.where("_s is not null").groupBy("column_name", "_s").agg(F.count("*").alias("_c")))
+    distinct = values.groupBy("column_name").agg(F.count("*").alias("_distinct"))
     numeric_cols = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
     quart = None
     if numeric_cols:
-        values = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_x")) for c in numeric_cols]))
-            .alias("_e")).select("_e.*")
-        q = exact_quantiles(values, "_x", [0.25, 0.5, 0.75], ["column_name"])
+        numbers = values.where(F.col("column_name").isin(numeric_cols)).select("column_name", F.expr("try_cast(_s as double)").alias("_x"), "_c")
+        q = _quantiles_of_counts(numbers, [0.25, 0.5, 0.75], ["column_name"])
         quart = q.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
                                                for p, n in ((0.25, "_q1"), (0.5, "_q2"), (0.75, "_q3"))])
     out = profile.join(distinct, "column_name", "left")

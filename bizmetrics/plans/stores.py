@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizmetrics.functions.columns import SUM_QTY, month_start, qty_sum, return_only, sale_only, signed
+from bizmetrics.functions.columns import SUM_MONEY, SUM_QTY, month_start, qty_sum, ratio, return_only, sale_only, signed
 from bizmetrics.operators.dedup import latest_per_key
 from bizmetrics.operators.economics import growth_scenarios
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
 from bizmetrics.plans.invoices import INVOICE_LINES_SQL
 from bizmetrics.sources.invoices import goods_lines
-from bizmetrics.sources.receipts import read_current_lines
+from bizmetrics.sources.receipts import LINE_KEY, read_current_lines
 from bizmetrics.sources.tables import read_table
 
 YEAR = 2024
@@ -90,3 +90,46 @@ SELECT *, (received - sold + returned)::DECIMAL(38,3) AS change,
   sum(received - sold + returned) OVER (PARTITION BY store_id, product_id ORDER BY month)::DECIMAL(38,3) AS balance
 FROM m
 """
+
+
+def sales_restatement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pharmacy's monthly revenue as known when the month was closed, and as known today.
+
+    A month is closed one day after its end. late is revenue of lines that were first loaded
+    after that, corrected what later versions of known lines changed.
+    """
+    line = Window.partitionBy(*LINE_KEY)
+    month = month_start("sold_at")
+    versions = (read_table(spark, data_dir, "receipt_lines").dropDuplicates([*LINE_KEY, "loaded_at"])
+                .select("store_id", month.alias("month"), signed("amount").alias("net"), "loaded_at",
+                        F.date_add(F.add_months(month, 1), 1).cast("timestamp").alias("closed"),
+                        F.lead("loaded_at").over(line.orderBy("loaded_at")).alias("replaced"), F.min("loaded_at").over(line).alias("first")))
+    reported = F.expr("loaded_at < closed and coalesce(replaced >= closed, true)")
+    current = F.col("replaced").isNull()
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("net"))), F.lit(0)).cast(SUM_MONEY)
+
+    out = versions.where(reported | current).groupBy("store_id", "month").agg(
+        total(reported).alias("reported"), total(current & (F.col("first") >= F.col("closed"))).alias("late"), total(current).alias("current"))
+    return out.select("store_id", "month", "reported", "late", F.expr("current - reported - late").cast(SUM_MONEY).alias("corrected"), "current",
+                      ratio(F.col("current") - F.col("reported"), "reported").alias("change"))
+
+
+SALES_RESTATEMENT_MONTHLY_SQL = """
+WITH v AS (SELECT DISTINCT receipt_id, line_no, loaded_at, store_id, date_trunc('month', timezone('UTC', sold_at))::DATE AS month,
+             CASE WHEN is_return THEN -amount ELSE amount END AS net FROM receipt_lines),
+c AS (SELECT DISTINCT month, timezone('UTC', month + INTERVAL 1 MONTH + INTERVAL 1 DAY) AS closed FROM v),
+closing AS (SELECT v.*, c.month AS for_month FROM v JOIN c ON loaded_at < closed
+            QUALIFY row_number() OVER (PARTITION BY receipt_id, line_no, c.month ORDER BY loaded_at DESC) = 1),
+now AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY loaded_at DESC) = 1),
+parts AS (
+  SELECT store_id, month, net AS reported, 0 AS late, 0 AS cur FROM closing WHERE for_month = month
+  UNION ALL
+  SELECT n.store_id, n.month, 0, CASE WHEN k.receipt_id IS NULL THEN n.net ELSE 0 END, n.net
+  FROM now n LEFT JOIN closing k ON k.receipt_id = n.receipt_id AND k.line_no = n.line_no AND k.for_month = n.month)
+SELECT store_id, month, sum(reported)::DECIMAL(38,4) AS reported, sum(late)::DECIMAL(38,4) AS late,
+  (sum(cur) - sum(reported) - sum(late))::DECIMAL(38,4) AS corrected, sum(cur)::DECIMAL(38,4) AS current,
+  (sum(cur) - sum(reported))::DOUBLE / nullif(sum(reported), 0)::DOUBLE AS change
+FROM parts GROUP BY ALL
+"""
