@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.operators.credit import installment_status, overdue_aging as aging
@@ -122,3 +122,60 @@ FROM b GROUP BY ALL
 
 OVERDUE_AGING_SQL = _aging_sql("('2024-12-31')", False, "first_due IS NOT NULL")
 OVERDUE_AGING_MONTHLY_SQL = _aging_sql(", ".join(f"('{d}')" for d in MONTH_ENDS_2024), True, "first_due <= a.as_of")
+
+
+def _first_late(ops: DataFrame, days: int) -> DataFrame:
+    """(loan_id, late_on): the first day on which instalments due more than so many days ago are not paid in full."""
+    due = F.col("op_kind") == "due"
+    changes = (ops.select("loan_id", F.when(due, F.date_add("op_date", days + 1)).otherwise(F.col("op_date")).alias("day"),
+                          F.when(due, F.col("amount")).otherwise(-F.col("amount")).alias("owed"), due.cast("int").alias("dues"))
+               .where(F.col("day") <= F.lit(AS_OF)).groupBy("loan_id", "day").agg(F.sum("owed").alias("owed"), F.sum("dues").alias("dues")))
+    so_far = Window.partitionBy("loan_id").orderBy("day")
+    return (changes.select("loan_id", "day", F.sum("owed").over(so_far).alias("owed"), F.sum("dues").over(so_far).alias("dues"))
+            .where("owed > 0 and dues > 0").groupBy("loan_id").agg(F.min("day").alias("late_on")))
+
+
+def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new loans that have ever been over 30 or 90 days late, by age in months.
+
+    A loan belongs to the month and product of its first instalment. Loans without instalments
+    up to the report date are left out. A loan that caught up still counts as late.
+    """
+    ops = one_per_key(read_table(spark, data_dir, "loan_operations"), ["op_id"]).where(F.col("op_kind").isin("due", "payment"))
+    loans = (ops.where("op_kind = 'due'").groupBy("loan_id")
+             .agg(F.min(F.struct("op_date", "op_id", "product")).alias("first")).where(F.col("first.op_date") <= F.lit(AS_OF))
+             .select("loan_id", "first.product", F.trunc("first.op_date", "month").alias("vintage")))
+
+    def age(day: str | Column) -> Column:
+        return F.months_between(F.trunc(day, "month"), "vintage").cast("int")
+
+    for days in (30, 90):
+        loans = loans.join(_first_late(ops, days).withColumnRenamed("late_on", f"late{days}"), "loan_id", "left")
+    lates = F.inline(F.array(*[F.struct(age(f"late{d}").alias("age"), F.lit(d).alias("days")) for d in (30, 90)]))
+    counts = (loans.select("product", "vintage", lates).where("age is not null").groupBy("product", "vintage", "age")
+              .agg(*[F.count_if(F.col("days") == d).alias(f"new{d}") for d in (30, 90)]))
+    grid = (loans.groupBy("product", "vintage").agg(F.count("*").alias("loans"))
+            .withColumn("age", F.explode(F.sequence(F.lit(0), age(F.lit(AS_OF).cast("date"))))))
+    so_far = Window.partitionBy("product", "vintage").orderBy("age")  # one row for each month
+    late = [F.coalesce(F.sum(f"new{d}").over(so_far), F.lit(0)).alias(f"late{d}") for d in (30, 90)]
+    return (grid.join(counts, ["product", "vintage", "age"], "left").select("product", "vintage", "age", "loans", *late)
+            .withColumns({f"share{d}": F.col(f"late{d}") / F.col("loans") for d in (30, 90)}))
+
+
+LOAN_VINTAGES_SQL = """
+WITH o AS (SELECT DISTINCT ON (op_id) * FROM loan_operations),
+l AS (SELECT loan_id, arg_min(product, (op_date, op_id)) AS product, date_trunc('month', min(op_date))::DATE AS vintage
+      FROM o WHERE op_kind = 'due' GROUP BY loan_id HAVING min(op_date) <= DATE '2024-12-31'),
+x AS (SELECT DISTINCT loan_id, n, CASE WHEN op_kind = 'due' THEN op_date + n + 1 ELSE op_date END AS day
+      FROM o, (VALUES (30), (90)) t(n)),
+s AS (SELECT x.loan_id, n, day, sum(amount) FILTER (WHERE op_kind = 'due' AND op_date + n < day) AS due,
+        coalesce(sum(amount) FILTER (WHERE op_kind = 'payment' AND op_date <= day), 0) AS paid
+      FROM x JOIN o USING (loan_id) WHERE day <= DATE '2024-12-31' GROUP BY ALL),
+f AS (SELECT loan_id, n, min(day) AS late_on FROM s WHERE due > paid GROUP BY ALL),
+m AS (SELECT d::DATE AS month FROM range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d))
+SELECT product, vintage, datediff('month', vintage, month)::INT AS age, count(DISTINCT l.loan_id) AS loans,
+  count(*) FILTER (WHERE n = 30 AND late_on < month + INTERVAL 1 MONTH) AS late30,
+  count(*) FILTER (WHERE n = 90 AND late_on < month + INTERVAL 1 MONTH) AS late90,
+  late30 / loans AS share30, late90 / loans AS share90
+FROM l JOIN m ON month >= vintage LEFT JOIN f USING (loan_id) GROUP BY ALL
+"""

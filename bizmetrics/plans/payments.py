@@ -8,12 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizmetrics.functions.columns import SUM_MONEY, money_sum, ratio
+from bizmetrics.functions.columns import SUM_MONEY, money_sum, month_start, ratio
+from bizmetrics.functions.running import prefix_sum
 from bizmetrics.operators import kpi as K
 from bizmetrics.operators.activity import fill_calendar
 from bizmetrics.operators.forecast import day_range, fit_trend_weekday, forecast_days
 from bizmetrics.operators.payments import chain_summary, payment_chains_of, rule_breaches
-from bizmetrics.operators.sessions import trailing_sums
+from bizmetrics.operators.sessions import gap_sessions, trailing_sums
 from bizmetrics.session import checkpointed, scratch_dir
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.sinks import VersionedTable
@@ -341,3 +342,42 @@ w AS (SELECT model FROM s GROUP BY model ORDER BY avg(mae), model LIMIT 1)
 SELECT s.origin, s.model, s.mae, s.rmse, s.wape, s.mae / nullif(n.mae, 0) AS mae_to_naive, s.model = w.model AS preferred
 FROM s JOIN s n ON n.origin = s.origin AND n.model = 'seasonal_naive' CROSS JOIN w
 """
+
+
+PURCHASE_GAP_SECONDS = 24 * 3600
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases saved by a later try and money lost to failed payments, per month and method of the first try.
+
+    A payer's tries at one merchant make up one purchase until one succeeds or a day passes without another.
+    """
+    tries = _payments(spark, data_dir).select(
+        F.struct("payer_id", "merchant").alias("buyer"), "payment_id", "ts", "method", "amount", F.unix_micros("ts").alias("at"),
+        (F.col("status") == "success").cast("int").alias("paid"))
+    tries = gap_sessions(tries, "buyer", "ts", ["payment_id"], PURCHASE_GAP_SECONDS)
+    tries = prefix_sum(tries, "paid", "at", False, ["payment_id"], ["buyer"], out="paid_before")
+    order = F.struct("ts", "payment_id")
+    purchases = tries.groupBy("buyer", "session_no", "paid_before").agg(
+        F.min_by(F.struct(month_start("ts").alias("month"), "method", "paid"), order).alias("first"),
+        F.max_by("amount", order).alias("last_amount"), F.max("paid").alias("paid"))
+    saved, lost = F.expr("paid = 1 and first.paid = 0"), F.expr("paid = 0")
+    return purchases.groupBy("first.month", "first.method").agg(
+        F.count("*").alias("purchases"), F.count_if(F.expr("first.paid = 1")).alias("first_try"), F.count_if(saved).alias("recovered"),
+        F.count_if(lost).alias("lost"), F.coalesce(F.sum(F.when(lost, F.col("last_amount"))), F.lit(0)).cast(SUM_MONEY).alias("lost_amount")
+    ).withColumn("recovery_rate", ratio("recovered", F.col("recovered") + F.col("lost")))
+
+
+FAILED_PAYMENT_RECOVERY_SQL = f"""
+WITH {PAYMENTS_SQL},
+l AS (SELECT *, lag(status) OVER w AS before, lag(ts) OVER w AS before_ts FROM pay WINDOW w AS (PARTITION BY payer_id, merchant ORDER BY ts, payment_id)),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR before = 'success' OR ts - before_ts > INTERVAL 24 HOUR THEN 1 ELSE 0 END)
+        OVER (PARTITION BY payer_id, merchant ORDER BY ts, payment_id) AS purchase FROM l),
+p AS (SELECT arg_min(date_trunc('month', timezone('UTC', ts))::DATE, (ts, payment_id)) AS month, arg_min(method, (ts, payment_id)) AS method,
+        arg_min(status, (ts, payment_id)) = 'success' AS at_once, bool_or(status = 'success') AS paid, arg_max(amount, (ts, payment_id)) AS amount
+      FROM n GROUP BY payer_id, merchant, purchase)
+SELECT month, method, count(*) AS purchases, count(*) FILTER (WHERE at_once) AS first_try, count(*) FILTER (WHERE paid AND NOT at_once) AS recovered,
+  count(*) FILTER (WHERE NOT paid) AS lost, coalesce(sum(amount) FILTER (WHERE NOT paid), 0)::DECIMAL(38,4) AS lost_amount,
+  count(*) FILTER (WHERE paid AND NOT at_once) / nullif(count(*) FILTER (WHERE NOT at_once), 0) AS recovery_rate
+FROM p GROUP BY month, method
+"""

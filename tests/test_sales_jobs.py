@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from bizmetrics.operators.economics import growth_scenarios
-from bizmetrics.plans import customers, marketplace, payments, portal_sales, receipts, stores
+from bizmetrics.plans import credit, customers, marketplace, payments, portal_sales, receipts, stores
 from bizmetrics.sources.tables import SCHEMAS
 from conftest import assert_same
 
@@ -22,6 +22,8 @@ def save(spark, folder, name, rows):
 
 @pytest.mark.parametrize("job, sql", [
     (marketplace.marketplace_seller_monthly, marketplace.MARKETPLACE_SELLER_MONTHLY_SQL),
+    (credit.loan_vintages, credit.LOAN_VINTAGES_SQL),
+    (payments.failed_payment_recovery, payments.FAILED_PAYMENT_RECOVERY_SQL),
     (marketplace.seller_concentration, marketplace.SELLER_CONCENTRATION_SQL),
     (customers.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
     (stores.sales_restatement_monthly, stores.SALES_RESTATEMENT_MONTHLY_SQL),
