@@ -9,27 +9,6 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.columns import ratio
 
-DRIVERS = ("users", "conversion", "orders_per_buyer", "aov", "order_cost", "spend")
-
-
-def scenario_profit(cohorts: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Profit of every cohort under every scenario.
-
-    ``cohorts``: cohort and the six drivers users, conversion, orders_per_buyer,
-    aov, order_cost (cost per order) and spend. ``scenarios``: scenario and one
-    multiplier column ``<driver>_x`` per driver (missing multipliers count as 1).
-    profit = users * conversion * orders_per_buyer * (aov - order_cost) - spend,
-    with every driver scaled by its multiplier.
-    """
-    present = set(scenarios.columns)
-    mult = {d: (F.col(f"{d}_x") if f"{d}_x" in present else F.lit(1.0)) for d in DRIVERS}
-    scaled = {d: F.col(d).cast("double") * mult[d] for d in DRIVERS}
-    profit = (scaled["users"] * scaled["conversion"] * scaled["orders_per_buyer"]
-              * (scaled["aov"] - scaled["order_cost"]) - scaled["spend"])
-    joined = cohorts.crossJoin(scenarios)
-    return joined.select("cohort", "scenario", *[scaled[d].alias(d) for d in DRIVERS], profit.alias("profit"))
-
-
 #: One lever of a store's growth is moved by a tenth in each scenario.
 GROWTH_SCENARIOS = {
     "base": {},
