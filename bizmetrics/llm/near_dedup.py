@@ -36,6 +36,7 @@ SIMILARITY = 75   # percent of the union that two documents share
 COORDINATES = 32
 #: A pair at the similarity above agrees in fewer coordinates about once in a million.
 MATCHES = 12
+MARK_WORDS = 16
 
 _PLACE = salts(WIDTH, 5)
 _FUNCTIONS = salts(2 * COORDINATES, 9)
@@ -121,15 +122,30 @@ def _similar(common: Column, size_a: Column, size_b: Column, similarity: int) ->
     return (100 + similarity) * common >= similarity * (size_a + size_b)
 
 
+def _marks(hashes: Column) -> Column:
+    """A bitmap of hashes in MARK_WORDS longs; several hashes can share a bit."""
+    one = F.lit(1).cast("bigint")
+    return F.transform(F.sequence(F.lit(0), F.lit(MARK_WORDS - 1)), lambda word: F.aggregate(
+        F.filter(hashes, lambda h: F.pmod(h, F.lit(MARK_WORDS)) == word), F.lit(0).cast("bigint"),
+        lambda bits, h: bits.bitwiseOR(F.call_function("shiftleft", one, F.shiftrightunsigned(h, 58).cast("int")))))
+
+
+def _marked(a: Column, b: Column) -> Column:
+    """Number of bits set in either bitmap, which is at most the size of the union."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
     """Pairs of a star's members that lie in different groups and may still be similar.
 
     stars holds, for each centre and member, the member's size, how many shingles it
-    has in common with the centre, and the rest of its shingles. Rest shingles that
-    many members hold count as common too. Two members share at most the smaller of
-    their common parts, plus what they share of the rest. So a similar pair either
-    meets in the rest, where it must share so much that a prefix of the rest, in one
-    order for all, suffices; or both are so small that the common part alone can do.
+    has in common with the centre, a bitmap of those it lacks, and the rest of its
+    shingles. Rest shingles that many members hold count as common too. Two members
+    share at most the smaller of their common parts, plus what they share of the rest.
+    So a similar pair either meets in the rest, where it must share so much that a
+    prefix of the rest, in one order for all, suffices; or both are so small that the
+    common part alone can do. The latter must do without all that either of them lacks
+    of the centre, which leaves few pairs besides those that are similar.
     """
     parts = groups.select(F.col("node").alias("member"), F.col("component").alias("part"))
     members = stars.join(parts, "member", "left").withColumn("part", F.coalesce("part", "member"))
@@ -146,6 +162,7 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
         members.join(moved, ["centre", "member"], "left")
         .withColumn("moved", F.coalesce("moved", F.array().cast("array<bigint>")))
         .select("centre", "member", "part", "size", (F.col("common") + F.size("moved")).alias("common"),
+                F.size("moved").alias("moved"), "centre_size", "lacks",
                 F.array_sort(F.array_except("rest", "moved")).alias("rest"))
         .withColumn("missing", F.ceil(F.col("size") * similarity / 100) - F.col("common")), "members")
 
@@ -160,14 +177,18 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
         return F.floor(F.log(size) / F.log(F.lit(1.05))).cast("int")
 
     largest = (100 + similarity) / similarity * F.col("common") - F.col("size")
-    able = members.where("missing <= 0").select("centre", "member", "part", "common", "size")
+    able = members.where("missing <= 0").select("centre", "member", "part", "common", "size",
+                                                F.struct("centre_size", "moved", "lacks").alias("held"))
+    shared = (F.col("held_a.centre_size") - _marked(F.col("held_a.lacks"), F.col("held_b.lacks"))
+              + F.least("held_a.moved", "held_b.moved"))
     in_common = (able.where(largest >= F.col("size") * similarity / 100)
                  .withColumn("step", F.explode(F.sequence(step(F.col("size") * similarity / 100), step(F.least(largest, F.col("size"))))))
-                 .toDF("centre", "a", "part_a", "common_a", "size_a", "step")
+                 .toDF("centre", "a", "part_a", "common_a", "size_a", "held_a", "step")
                  .join(able.withColumn("step", step(F.col("size")))
-                       .toDF("centre", "b", "part_b", "common_b", "size_b", "step"), ["centre", "step"])
+                       .toDF("centre", "b", "part_b", "common_b", "size_b", "held_b", "step"), ["centre", "step"])
                  .where("part_a != part_b and (size_b < size_a or (size_b = size_a and b < a))")
                  .where(_similar(F.least("common_a", "common_b"), F.col("size_a"), F.col("size_b"), similarity))
+                 .where(_similar(shared, F.col("size_a"), F.col("size_b"), similarity))
                  .select("a", "b"))
     return in_rest.union(in_common).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -199,6 +220,7 @@ def _links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     stars = written(_with_sets(spokes, sets)
                     .select(F.col("a").alias("centre"), F.col("b").alias("member"), "common", F.col("size_b").alias("size"),
                             F.array_except("set_b", "set_a").alias("rest"),
+                            F.col("size_a").alias("centre_size"), _marks(F.array_except("set_a", "set_b")).alias("lacks"),
                             _similar(F.col("common"), F.col("size_a"), F.col("size_b"), similarity).alias("linked")), "stars")
     links = stars.where("linked and centre != member").select(F.col("centre").alias("a"), F.col("member").alias("b"))
 
