@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.columns import ratio
 from bizmetrics.operators import activity as A
+from bizmetrics.operators.churn import churn_risk
 from bizmetrics.operators.explore import approx_distinct
 from bizmetrics.operators.forecast import day_range
 from bizmetrics.operators.sessions import gap_sessions
@@ -15,6 +18,7 @@ from bizmetrics.sources.portal import read_events, read_learners, user_days
 YEAR_START, YEAR_END = "2024-01-01", "2024-12-31"
 AS_OF = "2024-12-31"
 SESSION_GAP_SECONDS = 30 * 60
+CHURN_MONTH = dt.date(2024, 12, 1)
 
 # Equivalent DuckDB SQL fragments, for the tests: cleaned learners and de-duplicated events.
 LEARNERS_SQL = """
@@ -452,3 +456,8 @@ SELECT g.client_id, g.month, coalesce(enrolled, 0) AS enrolled, coalesce(active,
   coalesce(passed, 0)::DOUBLE / nullif(coalesce(attempts, 0), 0) AS pass_rate
 FROM g LEFT JOIN en USING (client_id, month) LEFT JOIN ac USING (client_id, month)
 """
+
+
+def learner_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's risk of staying away in December 2024, from what was known before, and whether they did."""
+    return churn_risk(read_learners(spark, data_dir), read_events(spark, data_dir), CHURN_MONTH)

@@ -9,7 +9,7 @@ expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,18 @@ LOG_LINE_SCHEMA = T.StructType([
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Log lines of text files laid out as ``<root>/<host>/<day>.log``, numbered from 1 within each file.
 
-    Each file is read whole (one row per file) and split into lines, so a line's
-    position is known; files are per host and day, which bounds their size.
+    Large files are read in blocks by several tasks. A block's lines have consecutive
+    ids in the order of the file, so a line's number follows from its distance to the
+    block's first line and the number of lines in the blocks before.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
-    parts = F.split(F.col("_path"), "/")
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    parts = F.split("_path", "/")
     host = F.element_at(parts, -2)
-    lines = files.select(host.alias("host"), F.concat_ws("/", host, F.element_at(parts, -1)).alias("file_name"),
-                         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("_pos", "line"))
-    return lines.select("host", "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    return lines.join(blocks, ["_path", "_block"]).select(
+        host.alias("host"), F.concat_ws("/", host, F.element_at(parts, -1)).alias("file_name"),
+        (F.col("_id") + F.col("_shift")).alias("line_no"), "line")

@@ -59,3 +59,19 @@ def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
     assert [(r["host"], r["file_name"], r["line_no"]) for r in lines] == [
         ("gw01", "gw01/2024-01-14.log", 1), ("gw01", "gw01/2024-01-14.log", 2)]
     assert [r["payment_id"] for r in L.payments(L.read_log_files(spark, str(tmp_path / "*" / "*.log"))).collect()] == [7]
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
+    texts = {f"gw0{k}": [f"line {i} " + "x" * (i * k % 50) for i in range(1, 3000)] for k in (1, 2)}
+    texts["gw01"][7] = ""
+    for host, lines in texts.items():
+        (tmp_path / host).mkdir()
+        (tmp_path / host / "2024-01-14.log").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        log = L.read_log_files(spark, str(tmp_path / "*" / "*.log"))
+        got = {(r.host, r.line_no): r.line for r in log.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == {(host, i): line for host, lines in texts.items() for i, line in enumerate(lines, 1)}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizmetrics.operators import activity as A
+from bizmetrics.operators.churn import churn_risk
 from bizmetrics.operators.sessions import gap_sessions, trailing_sums
 from bizmetrics.plans import portal as P
 from conftest import assert_same
@@ -109,3 +110,17 @@ def test_sessions_across_buckets_match_single_window(spark):
             expected[i] = n
             prev = ts
     assert got == expected
+
+
+def test_churn_risk_beats_one_rate_for_all_and_knows_no_later_event(spark, sf01):
+    start = F.lit(P.CHURN_MONTH).cast("timestamp")
+    learners, events = P.read_learners(spark, sf01), P.read_events(spark, sf01)
+    rows = P.learner_churn_risk(spark, sf01).collect()
+    known = events.where((F.col("ts") < start) & (F.col("received_at") < start))
+    assert {r.user_id for r in rows} == {r.user_id for r in known.join(learners, "user_id", "left_semi").select("user_id").distinct().collect()}
+    back = {r.user_id for r in events.where((F.col("ts") >= start) & (F.col("ts") < "2025-01-01")).select("user_id").distinct().collect()}
+    assert all(r.churned == (r.user_id not in back) for r in rows)
+    rate = sum(r.churned for r in rows) / len(rows)
+    assert sum((r.risk - r.churned) ** 2 for r in rows) / len(rows) < 0.9 * rate * (1 - rate)
+    blind = {r.user_id: r.risk for r in churn_risk(learners, known, P.CHURN_MONTH).collect()}
+    assert blind == {r.user_id: r.risk for r in rows}
