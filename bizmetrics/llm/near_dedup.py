@@ -177,8 +177,10 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
         return F.floor(F.log(size) / F.log(F.lit(1.05))).cast("int")
 
     largest = (100 + similarity) / similarity * F.col("common") - F.col("size")
-    able = members.where("missing <= 0").select("centre", "member", "part", "common", "size",
-                                                F.struct("centre_size", "moved", "lacks").alias("held"))
+    # Two members can share several centres; any of them will do, so the pair is looked at in the first only.
+    able = members.where("missing <= 0")
+    able = (able.join(able.groupBy("member").agg(F.collect_set("centre").alias("centres")), "member")
+            .select("centre", "member", "part", "common", "size", F.struct("centre_size", "moved", "lacks", "centres").alias("held")))
     shared = (F.col("held_a.centre_size") - _marked(F.col("held_a.lacks"), F.col("held_b.lacks"))
               + F.least("held_a.moved", "held_b.moved"))
     in_common = (able.where(largest >= F.col("size") * similarity / 100)
@@ -187,6 +189,7 @@ def _across(stars: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
                  .join(able.withColumn("step", step(F.col("size")))
                        .toDF("centre", "b", "part_b", "common_b", "size_b", "held_b", "step"), ["centre", "step"])
                  .where("part_a != part_b and (size_b < size_a or (size_b = size_a and b < a))")
+                 .where("centre = array_min(array_intersect(held_a.centres, held_b.centres))")
                  .where(_similar(F.least("common_a", "common_b"), F.col("size_a"), F.col("size_b"), similarity))
                  .where(_similar(shared, F.col("size_a"), F.col("size_b"), similarity))
                  .select("a", "b"))
