@@ -30,9 +30,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return _quantiles_of_counts(counts, probs, list(by))
 
 
-def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: list[str]) -> DataFrame:
+def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: list[str], few_groups: bool = False) -> DataFrame:
     """Quantiles of values _x that occur _c times each."""
-    ranked = prefix_sum(counts, "_c", "_x", False, [], by, out="_cum", inclusive=True, group_total="_n")
+    ranked = prefix_sum(counts, "_c", "_x", False, [], by, out="_cum", inclusive=True, group_total="_n", few_groups=few_groups)
     first, last, x = F.col("_cum") - F.col("_c"), F.col("_cum"), F.col("_x").cast("double")
     picks = []
     for p in probs:
@@ -108,7 +108,7 @@ def profile_columns(df: DataFrame, exact: bool = True, columns: Sequence[str] |
     quart = None
     if numeric_cols:
         numbers = values.where(F.col("column_name").isin(numeric_cols)).select("column_name", F.expr("try_cast(_s as double)").alias("_x"), "_c")
-        q = _quantiles_of_counts(numbers, [0.25, 0.5, 0.75], ["column_name"])
+        q = _quantiles_of_counts(numbers, [0.25, 0.5, 0.75], ["column_name"], few_groups=True)
         quart = q.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
                                                for p, n in ((0.25, "_q1"), (0.5, "_q2"), (0.75, "_q3"))])
     out = profile.join(distinct, "column_name", "left")

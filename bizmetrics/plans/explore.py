@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from bizmetrics.operators.explore import equal_width_histogram, iqr_outliers, profile_columns
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
-from bizmetrics.sources.receipts import read_current_lines
+from bizmetrics.session import checkpointed, partitions_for, session_settings
+from bizmetrics.sources.receipts import current_lines, read_current_lines
 from bizmetrics.sources.tables import SCHEMAS, read_table
 
 PROFILE_COLUMNS = SCHEMAS["receipt_lines"].fieldNames()
+#: A task that counts values holds up to one for each column of its lines.
+LINES_PER_TASK = 200_000
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact profile of every column of the current receipt lines."""
-    return profile_columns(read_current_lines(spark, data_dir).select(*PROFILE_COLUMNS), exact=True)
+    loaded = read_table(spark, data_dir, "receipt_lines")
+    with session_settings(spark, partitions_for(spark, loaded.count(), LINES_PER_TASK)):
+        return checkpointed(profile_columns(current_lines(loaded).select(*PROFILE_COLUMNS), exact=True))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
