@@ -51,7 +51,7 @@ class UpsertTable:
     many. Older versions stay readable as long as their files are kept.
 
     Rows of one key have to agree in ``bucket_by`` (by default the first key column). Reading what
-    belongs to given keys opens only the buckets of those keys.
+    belongs to given keys opens only the buckets of those keys and drops other rows before it looks for the newest.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], newest_by: Sequence[str] = (),
@@ -115,23 +115,31 @@ class UpsertTable:
         return (self.spark.read.schema(places).option("basePath", self.root)
                 .parquet(*[f"{self.root}/in_load={load}" for load in buckets_of]).where(wanted).drop("in_bucket"))
 
-    def _current(self, manifest: dict, buckets: Iterable[str]) -> DataFrame:
+    def _current(self, manifest: dict, buckets: Iterable[str], keys: DataFrame | None = None) -> DataFrame:
+        def stored(places: dict[int, list[int]]) -> DataFrame:
+            found = self._stored(schema, places)
+            return found if keys is None else found.join(keys, self.bucket_by, "left_semi").select(*found.columns)
+
         schema = T.StructType.fromJson(manifest["schema"])
         whole, parts = {}, {}
         for bucket in buckets:
             loads = manifest["loads"].get(bucket, [])
             for load in loads:
                 (whole if len(loads) == 1 else parts).setdefault(load, []).append(int(bucket))
-        merged = latest_per_key(self._stored(schema, parts), self.keys, [*self.newest_by, "in_load"])
-        return self._stored(schema, whole).unionByName(merged).drop("in_load") if parts else self._stored(schema, whole).drop("in_load")
+        if not parts:
+            return stored(whole).drop("in_load")
+        merged = latest_per_key(stored(parts), self.keys, [*self.newest_by, "in_load"])
+        return (stored(whole).unionByName(merged) if whole else merged).drop("in_load")
 
     def read(self, version: int | None = None, holding: DataFrame | None = None) -> DataFrame:
-        """Current rows, or those of an older version; with ``holding``, only the buckets of its ``bucket_by`` values."""
+        """Current rows, or those of an older version; with ``holding``, only those with its ``bucket_by`` values."""
         manifest = self._manifest(version)
         if holding is None:
             return self._current(manifest, manifest["loads"])
-        bucket = self._bucket(T.StructType.fromJson(manifest["schema"]), manifest["n_buckets"])
-        return self._current(manifest, [str(r[0]) for r in holding.select(bucket).distinct().collect()])  # n_buckets at most
+        schema = T.StructType.fromJson(manifest["schema"])
+        keys = holding.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in self.bucket_by]).distinct()
+        buckets = keys.select(self._bucket(schema, manifest["n_buckets"])).distinct().collect()  # n_buckets at most
+        return self._current(manifest, [str(r[0]) for r in buckets], keys)
 
     def read_before(self, version: int, holding: DataFrame | None = None) -> DataFrame | None:
         """The newest version below the given one, or None if there is none."""

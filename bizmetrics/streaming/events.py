@@ -29,7 +29,7 @@ class DailyActiveStream:
         events = batch.where(F.col("user_id").isNotNull()).select("event_id", "user_id", F.to_date("ts").alias("day")).persist()
         self.seen.upsert(events, version)
         days = events.select("day").distinct()
-        self.daily.upsert(self.seen.read(version, days).join(days, "day", "left_semi").groupBy("day")
+        self.daily.upsert(self.seen.read(version, days).groupBy("day")
                           .agg(F.countDistinct("user_id").alias("dau"), F.count("*").alias("events")), version)
         events.unpersist()
 

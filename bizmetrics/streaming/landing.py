@@ -6,10 +6,14 @@ original name, so a file that is sent again is picked up again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizmetrics.session import session_settings
+
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -37,6 +41,20 @@ def split_lines(files: DataFrame) -> DataFrame:
         "file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def process_landed_lines(spark: SparkSession, landing: str, process: Callable[[DataFrame, int], None], checkpoint: str,
+                         max_files: int | None = None) -> None:
+    """Give the lines of every file landed so far to ``process``, batch by batch, then stop; a later call resumes.
+
+    Each file has a folder of its own, and Spark would list nearly every folder in a task
+    of its own. Here a few tasks for each core list them all.
+    """
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, listing):
+        query = (split_lines(read_landed_text(spark, landing, max_files)).writeStream.foreachBatch(process)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+
+
 class BatchTable:
     """Rows that micro-batches only ever add, one partition ``batch=<n>`` each.
 

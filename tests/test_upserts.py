@@ -71,3 +71,10 @@ def test_empty_loads(spark, tmp_path, table):
     assert not empty.exists() and empty.read_before(3) is None
     empty.upsert(none)
     assert rows(empty.read()) == [] and empty.read().columns == ["k", "v", "note"]
+
+
+def test_reading_by_key_leaves_out_other_keys_of_the_bucket(spark, table):
+    table.upsert(spark.createDataFrame([(3, 2, "new"), (4, 2, "new")], SCHEMA))
+    wanted = spark.createDataFrame([(3,), (5,), (3,), (None,)], "k int")
+    assert rows(table.read(holding=wanted)) == [(3, 2, "new"), (5, 1, "first")]
+    assert rows(table.read_before(1, wanted)) == [(3, 1, "first"), (5, 1, "first")]
