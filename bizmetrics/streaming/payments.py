@@ -20,7 +20,7 @@ from bizmetrics.operators.payments import rule_breaches
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.tables import MONEY
 from bizmetrics.sources.upserts import UpsertTable
-from bizmetrics.streaming.landing import BatchTable, read_landed_text, split_lines
+from bizmetrics.streaming.landing import BatchTable, process_landed_lines
 
 PAYMENT_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()), T.StructField("payer_id", T.LongType()),
@@ -49,7 +49,7 @@ class ViolationStream:
         then replaced by one that is marked as moved.
         """
         ids = parsed.select("payment_id").distinct()
-        now = self.payments.read(version, ids).join(ids, "payment_id", "left_semi").withColumn("moved", F.lit(False))
+        now = self.payments.read(version, ids).withColumn("moved", F.lit(False))
         before = self.payments.read_before(version, ids)
         if before is None:
             return now
@@ -59,25 +59,23 @@ class ViolationStream:
 
     def process(self, batch: DataFrame, version: int) -> None:
         log = batch.select(F.split("file_name", "/")[0].alias("host"), "file_name",
-                           F.col("line_no").cast("bigint").alias("line_no"), "line").persist()
-        self.quarantine.write(L.rejected_payment_lines(log), version)
-        parsed = L.parse_payment_lines(log).where(F.col("valid")).select(*PAYMENT_SCHEMA.fieldNames()).persist()
+                           F.col("line_no").cast("bigint").alias("line_no"), "line")
+        lines = L.payment_lines(log).persist()
+        self.quarantine.write(L.rejected(lines), version)
+        parsed = lines.where("valid").select(*PAYMENT_SCHEMA.fieldNames())
         self.payments.upsert(parsed, version)
         changes = self._changes(parsed, version).persist()
         self.by_payer.upsert(changes, version)
         payers = changes.select("payer_id").distinct()
-        theirs = self.by_payer.read(version, payers).join(payers, "payer_id", "left_semi")
+        theirs = self.by_payer.read(version, payers)
         breaches = rule_breaches(theirs.where("status = 'success' and not moved"))
         listed = breaches.groupBy("payer_id").agg(F.collect_list(F.struct("rule", "first_breach_ts", "breaches")).alias("found"))  # one for each rule
         self.alerts.upsert(payers.join(listed, "payer_id", "left"), version)
-        for frame in (changes, parsed, log):
+        for frame in (changes, lines):
             frame.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
-        stream = split_lines(read_landed_text(self.spark, landing, max_files))
-        query = (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        process_landed_lines(self.spark, landing, self.process, self.checkpoint, max_files)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("payer_id", F.inline("found"))
