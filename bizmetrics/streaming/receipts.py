@@ -20,7 +20,7 @@ from bizmetrics.sources import receipt_drops as D
 from bizmetrics.sources.receipts import LINE_KEY
 from bizmetrics.sources.tables import MONEY, QTY
 from bizmetrics.sources.upserts import UpsertTable
-from bizmetrics.streaming.landing import BatchTable, read_landed_text, split_lines
+from bizmetrics.streaming.landing import BatchTable, process_landed_lines
 
 LINE_SCHEMA = T.StructType([
     T.StructField("receipt_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
@@ -81,26 +81,20 @@ class ReceiptStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        drops = batch.select("file_name", "line_no", "line", "arrived_at").persist()
-        parsed = D.parse_drop_lines(drops)
+        parsed = D.parse_drop_lines(batch.select("file_name", "line_no", "line", "arrived_at")).persist()
         self.quarantine.write(D.rejected_lines(parsed), batch_id)
-        good = D.good_lines(parsed).persist()
+        good = D.good_lines(parsed)
         self.lines.upsert(good, version)
         receipts = good.select("receipt_id").distinct()
-        before, after = (t.join(receipts, "receipt_id", "left_semi")
-                         for t in (self.lines.read_before(version, receipts), self.lines.read(version, receipts)))
-        change = _change(before, after).persist()
+        change = _change(self.lines.read_before(version, receipts), self.lines.read(version, receipts)).persist()
         touched = self.kpis.read_before(version, change).join(change, ["store_id", "day"], "left_semi")
         self.kpis.upsert(_summed(touched.unionByName(change)), version)
-        for frame in (change, good, drops):
+        for frame in (change, parsed):
             frame.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:
         """Process every file landed so far, then stop; a later call resumes from the checkpoint."""
-        stream = split_lines(read_landed_text(self.spark, landing, max_files))
-        query = (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        process_landed_lines(self.spark, landing, self.process, self.checkpoint, max_files)
 
     def current_lines(self) -> DataFrame:
         return self.lines.read().drop("file_line_no")
