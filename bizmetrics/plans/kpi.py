@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bizmetrics.functions.columns import SUM_MONEY, month_start, money_sum, qty_sum, sale_only, signed
 from bizmetrics.operators import kpi as K
 from bizmetrics.plans.assortment import CURRENT_LINES_SQL
-from bizmetrics.sources.receipts import read_current_lines
+from bizmetrics.session import checkpointed, partitions_for, session_settings
+from bizmetrics.sources.receipts import current_lines, read_current_lines
 from bizmetrics.sources.tables import read_table
 
 
@@ -41,9 +42,18 @@ FROM k
 """
 
 
+#: A task of the cube holds up to 24 rows for each of its lines: 8 groupings, each for the sums and two distinct counts.
+CUBE_LINES_PER_TASK = 100_000
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI cube over month, region and category with every subtotal level."""
-    lines = read_current_lines(spark, data_dir)
+    loaded = read_table(spark, data_dir, "receipt_lines")
+    with session_settings(spark, partitions_for(spark, loaded.count(), CUBE_LINES_PER_TASK)):
+        return checkpointed(_cube_of_lines(spark, data_dir, current_lines(loaded)))
+
+
+def _cube_of_lines(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
     stores = read_table(spark, data_dir, "pharmacies").select("store_id", "region")
     products = read_table(spark, data_dir, "products").select("product_id", "category")
     enriched = (lines.join(stores, "store_id", "left").join(products, "product_id", "left")

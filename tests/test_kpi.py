@@ -33,3 +33,12 @@ def test_cube_levels(spark, sf01):
     assert levels == set(range(8))
     top = P.kpi_cube(spark, sf01).where(F.col("level") == 7).collect()
     assert len(top) == 1
+
+
+def test_partitions_follow_the_rows(spark):
+    from bizmetrics.session import partitions_for, session_settings
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    assert partitions_for(spark, 5, 10)["spark.sql.shuffle.partitions"] == own
+    with session_settings(spark, partitions_for(spark, 10_001, 100)):
+        assert spark.range(1000).groupBy((F.col("id") % 500).alias("k")).count().rdd.getNumPartitions() == 101
+    assert spark.conf.get("spark.sql.shuffle.partitions") == own
