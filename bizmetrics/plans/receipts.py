@@ -129,12 +129,13 @@ def load_drops(current: DataFrame, drops: DataFrame, table_root: str, quarantine
     upserted by (receipt_id, line_no). Loading the same drops again changes no row.
     """
     spark = drops.sparkSession
-    parsed = D.parse_drop_lines(drops)
+    parsed = D.parse_drop_lines(drops).persist()
     UpsertTable(spark, quarantine_root, ["file_name", "line_no", "arrived_at"]).upsert(D.rejected_lines(parsed))
     table = receipt_table(spark, table_root)
     if not table.exists():
         table.upsert(as_loaded(current))
     table.upsert(D.good_lines(parsed))
+    parsed.unpersist()
     return table.read().select(*LOADED_COLUMNS)
 
 
