receipt_stream_load: read the stored lines once per batch

Symptom: every batch of drop files read all buckets of the receipt lines twice, and sent both readings through a shuffle.
Evidence: on 182 thousand lines with five batches, 2,368,642 rows read and 80 MB shuffled; the lines before and after the load were read separately, and the batch's receipts came from cached text whose size was overestimated, so the keys were not broadcast.
Fix: UpsertTable.read_change gives the rows before and after a load from one reading of the older loads; it takes the keys from the stored load, and the daily totals are changed by one aggregation instead of two.
Effect: at 1 GB of input CPU 1789 -> 1494 s, shuffle 8.46 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 4.85 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8110 -> 7032 s, shuffle 53.23 -> 38.26 GB, spill 0.00 -> 0.00 GB, read 49.90 -> 29.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1838 -> 1434 s, shuffle 8.44 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 4.85 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,7 +77,11 @@ class UpsertTable:
         folder = f"{self.root}/in_load={load}"
         (rows.withColumn("in_bucket", F.col(bucket) if isinstance(bucket, str) else bucket).hint("rebalance", F.col("in_bucket"))
          .write.mode("overwrite").partitionBy("in_bucket").parquet(folder))
-        return [name.removeprefix("in_bucket=") for name in SmallFile(self.spark, folder).names() if name.startswith("in_bucket=")]
+        return self._buckets_of(load)
+
+    def _buckets_of(self, load: int) -> list[str]:
+        names = SmallFile(self.spark, f"{self.root}/in_load={load}").names()
+        return [name.removeprefix("in_bucket=") for name in names if name.startswith("in_bucket=")]
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Load rows as the given version, by default the next one, and return its number.
@@ -146,9 +150,23 @@ class UpsertTable:
         older = [v for v in self.versions() if v < version]
         return self.read(older[-1], holding) if older else None
 
+    def read_change(self, version: int) -> DataFrame:
+        """Rows with the ``bucket_by`` values of one version's load, as they were before it and as they are in it.
+
+        ``was_current`` marks the rows of the version before and ``is_current`` those of this version; a row that the
+        load left alone has both marks. So one reading of the older loads shows what changed.
+        """
+        schema = T.StructType.fromJson(self._manifest(version)["schema"])
+        load = self._stored(schema, {2 * version: [int(b) for b in self._buckets_of(2 * version)]}).drop("in_load").dropna(subset=self.bucket_by)
+        before = self.read_before(version, load)
+        rows = load.withColumn("was_current", F.lit(False))
+        if before is not None:
+            rows = rows.unionByName(before.withColumn("was_current", F.lit(True)))
+        newest = Window.partitionBy(*self.keys).orderBy(*[F.col(c).desc() for c in self.newest_by], "was_current")
+        return rows.withColumn("is_current", F.row_number().over(newest) == 1)
+
     def loaded_since(self, version: int) -> DataFrame:
         """All rows that later loads brought, whether or not they are current."""
         manifest = self._manifest(None)
-        folders = {v: SmallFile(self.spark, f"{self.root}/in_load={2 * v}").names() for v in self.versions() if v > version}
-        buckets = {2 * v: [int(n.removeprefix("in_bucket=")) for n in names if n.startswith("in_bucket=")] for v, names in folders.items()}
+        buckets = {2 * v: [int(b) for b in self._buckets_of(2 * v)] for v in self.versions() if v > version}
         return self._stored(T.StructType.fromJson(manifest["schema"]), {load: found for load, found in buckets.items() if found}).drop("in_load")

@@ -10,6 +10,7 @@ touched - including the day a corrected line used to belong to.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +41,20 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType())])
 
 
-def store_day_kpis(lines: DataFrame) -> DataFrame:
-    """Lines, revenue, returns, net and receipts per (store_id, sale day)."""
-    out = lines.groupBy("store_id", F.to_date("sold_at").alias("day")).agg(
+def store_day_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines, revenue, returns, net and receipts per (store_id, sale day), and per value of the ``by`` columns."""
+    out = lines.groupBy(*by, "store_id", F.to_date("sold_at").alias("day")).agg(
         F.count("*").alias("lines"), money_sum(sale_only("amount")).alias("revenue"),
         money_sum(return_only("amount")).alias("returns"), F.countDistinct("receipt_id").alias("receipts"))
-    return out.select("store_id", "day", "lines", "revenue", "returns",
+    return out.select(*by, "store_id", "day", "lines", "revenue", "returns",
                       (F.col("revenue") - F.col("returns")).cast(SUM_MONEY).alias("net"), "receipts")
 
 
-def _change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What the store-day totals gain, or lose where negative, when some receipts change from before to after."""
-    gained, lost = store_day_kpis(after), store_day_kpis(before)
-    return _summed(gained.unionByName(lost.select("store_id", "day", *[(-F.col(c)).cast(KPI_SCHEMA[c].dataType).alias(c) for c in TOTALS])))
+def _change(lines: DataFrame) -> DataFrame:
+    """What the store-day totals gain, or lose where negative, by a load; ``lines`` has all lines of its receipts before and after."""
+    signs = F.array_compact(F.array(F.when(F.col("was_current"), -1), F.when(F.col("is_current"), 1)))
+    totals = store_day_kpis(lines.withColumn("sign", F.explode(signs)), ["sign"])
+    return _summed(totals.select("store_id", "day", *[(F.col("sign") * F.col(c)).cast(KPI_SCHEMA[c].dataType).alias(c) for c in TOTALS]))
 
 
 def _summed(totals: DataFrame) -> DataFrame:
@@ -83,10 +85,8 @@ class ReceiptStream:
         version = batch_id + 1
         parsed = D.parse_drop_lines(batch.select("file_name", "line_no", "line", "arrived_at")).persist()
         self.quarantine.write(D.rejected_lines(parsed), batch_id)
-        good = D.good_lines(parsed)
-        self.lines.upsert(good, version)
-        receipts = good.select("receipt_id").distinct()
-        change = _change(self.lines.read_before(version, receipts), self.lines.read(version, receipts)).persist()
+        self.lines.upsert(D.good_lines(parsed), version)
+        change = _change(self.lines.read_change(version)).persist()
         touched = self.kpis.read_before(version, change).join(change, ["store_id", "day"], "left_semi")
         self.kpis.upsert(_summed(touched.unionByName(change)), version)
         for frame in (change, parsed):

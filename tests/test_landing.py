@@ -1,15 +1,18 @@
 """Loads of landed files and of drop lines do costly steps once."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizmetrics.plans.receipts import load_drops
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.receipt_drops import DROP_LINE_SCHEMA
+from bizmetrics.sources.upserts import UpsertTable
 from bizmetrics.streaming.landing import process_landed_lines
 from bizmetrics.streaming.payments import ViolationStream
-from bizmetrics.streaming.receipts import LINE_SCHEMA
+from bizmetrics.streaming.receipts import LINE_SCHEMA, ReceiptStream, store_day_kpis
 
 LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -57,3 +60,27 @@ def test_drop_lines_are_parsed_once(spark, tmp_path):
     loaded = load_drops(spark.createDataFrame([], LINE_SCHEMA), counted, str(tmp_path / "lines"), str(tmp_path / "bad"))
     assert [r.receipt_id for r in loaded.collect()] == [1]
     assert read.value == len(lines)
+
+
+def test_a_batch_of_receipts_reads_older_lines_once(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2024, 1, 1, 10)
+    columns = T.StructType(LINE_SCHEMA.fields[:-1])  # all but the line's place in its file
+    line = {"store_id": 7, "product_id": 5, "sold_at": day, "qty": Decimal(1), "is_return": False, "loaded_at": dt.datetime(2024, 1, 3)}
+    current = [{"receipt_id": 1, "line_no": 1, "amount": Decimal(2)}, {"receipt_id": 1, "line_no": 2, "amount": Decimal(3)},
+               {"receipt_id": None, "line_no": 1, "amount": Decimal(4)}, {"receipt_id": 9, "line_no": 1, "amount": None}]
+    stream = ReceiptStream(spark, str(tmp_path))
+    stream.initialize(spark.createDataFrame([tuple((line | c).get(f) for f in columns.names) for c in current], columns))
+    reads, stored = [], UpsertTable._stored
+    monkeypatch.setattr(UpsertTable, "_stored", lambda table, schema, places: reads.extend((table, load) for load in places) or stored(table, schema, places))
+    late, early = dt.datetime(2024, 1, 4), dt.datetime(2024, 1, 2)
+    lines = [("a.csv", 2, "1,1,5,7,,2024-01-02 10:00:00,1,2.50,,false", late),  # moves to another day
+             ("a.csv", 3, "1,2,5,7,,2024-01-01 10:00:00,1,9.00,,false", early),  # older than the stored line
+             ("a.csv", 4, "2,1,5,8,,2024-01-02 10:00:00,1,1.00,,true", late), ("a.csv", 4, "2,1,5,8,,2024-01-02 10:00:00,1,1.00,,true", late)]
+    batch = spark.createDataFrame(lines, DROP_LINE_SCHEMA)
+    stream.process(batch, 0)
+    assert reads.count((stream.lines, 0)) == 1
+    for _ in range(2):  # a batch that is given again changes nothing
+        totals = {(r.store_id, r.day.day): (r.lines, r.revenue, r.returns, r.receipts) for r in stream.store_day_totals().collect()}
+        assert totals == {(7, 1): (3, 7, 0, 2), (7, 2): (1, Decimal("2.5"), 0, 1), (8, 2): (1, 0, 1, 1)}
+        assert sorted(map(tuple, store_day_kpis(stream.lines.read()).collect())) == sorted(map(tuple, stream.store_day_totals().collect()))
+        stream.process(batch, 0)

@@ -78,3 +78,14 @@ def test_reading_by_key_leaves_out_other_keys_of_the_bucket(spark, table):
     wanted = spark.createDataFrame([(3,), (5,), (3,), (None,)], "k int")
     assert rows(table.read(holding=wanted)) == [(3, 2, "new"), (5, 1, "first")]
     assert rows(table.read_before(1, wanted)) == [(3, 1, "first"), (5, 1, "first")]
+
+
+def test_change_of_a_load_marks_rows_before_and_after(spark, table):
+    table.upsert(spark.createDataFrame([(3, 2, "new"), (4, 0, "old"), (5, 1, "tie"), (200, 1, "added"), (None, 1, "no key")], SCHEMA), 1)
+    table.upsert(spark.createDataFrame([(3, 9, "later")], SCHEMA), 2)
+    assert {tuple(r) for r in table.read_change(1).collect()} == {
+        (3, 1, "first", True, False), (3, 2, "new", False, True), (4, 1, "first", True, True), (4, 0, "old", False, False),
+        (5, 1, "first", True, False), (5, 1, "tie", False, True), (200, 1, "added", False, True)}
+    assert table.read_change(0).where("is_current and not was_current").count() == 100
+    table.upsert(spark.createDataFrame([], SCHEMA), 3)
+    assert table.read_change(3).count() == 0
