payment_violation_stream: read stored payments once per batch

Symptom: each batch of log lines read the payments by id up to three times, and those by payer up to six times.
Evidence: on 44 thousand log lines with five batches, Spark's event log in local mode shows 871,299 rows read and 37 MB shuffled; every limit rule read the payers' payments anew, and old and new payments were read apart and joined.
Fix: one reading shows which payments changed and who paid before; the payers' successful payments are kept on disk while the rules run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2248 -> 1736 s, shuffle 3.79 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 5.22 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 803 -> 471 MB; at 6 GB of input CPU 6880 -> 5341 s, shuffle 22.53 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 49.94 -> 29.83 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 851 -> 570 MB; with hot keys, at 1 GB of input CPU 2054 -> 1814 s, shuffle 3.76 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 5.21 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 803 -> 471 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,20 +43,18 @@ class ViolationStream:
         self.quarantine = BatchTable(os.path.join(root, "quarantine"), L.LOG_LINE_SCHEMA)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
-    def _changes(self, parsed: DataFrame, version: int) -> DataFrame:
+    def _changes(self, version: int) -> DataFrame:
         """Current rows of the batch's payments by payer.
 
         A payment can be logged again under another payer; the earlier payer's row is
         then replaced by one that is marked as moved.
         """
-        ids = parsed.select("payment_id").distinct()
-        now = self.payments.read(version, ids).withColumn("moved", F.lit(False))
-        before = self.payments.read_before(version, ids)
-        if before is None:
-            return now
-        earlier = before.select("payment_id", F.col("payer_id").alias("earlier_payer"))
-        left = now.join(earlier, "payment_id").where("earlier_payer <> payer_id")
-        return now.unionByName(left.withColumn("payer_id", F.col("earlier_payer")).withColumn("moved", F.lit(True)).drop("earlier_payer"))
+        earlier = F.max(F.when(F.col("was_current"), F.col("payer_id"))).over(Window.partitionBy("payment_id"))
+        now = self.payments.read_change(version).withColumn("earlier_payer", earlier).where("is_current")
+        left = F.when(F.col("earlier_payer") != F.col("payer_id"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+        return (now.withColumn("moved", F.explode(left))
+                .withColumn("payer_id", F.when(F.col("moved"), F.col("earlier_payer")).otherwise(F.col("payer_id")))
+                .select(*PAYMENT_SCHEMA.names, "moved"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         log = batch.select(F.split("file_name", "/")[0].alias("host"), "file_name",
@@ -64,14 +63,16 @@ class ViolationStream:
         self.quarantine.write(L.rejected(lines), version)
         parsed = lines.where("valid").select(*PAYMENT_SCHEMA.fieldNames())
         self.payments.upsert(parsed, version)
-        changes = self._changes(parsed, version).persist()
+        changes = self._changes(version).persist()
         self.by_payer.upsert(changes, version)
         payers = changes.select("payer_id").distinct()
-        theirs = self.by_payer.read(version, payers)
-        breaches = rule_breaches(theirs.where("status = 'success' and not moved"))
+        # Each rule reads the payments again. They grow with the payers' history, so they are kept on disk, not in memory.
+        theirs = (self.by_payer.read(version, payers).where("status = 'success' and not moved")
+                  .select("payment_id", "payer_id", "ts", "amount").persist(StorageLevel.DISK_ONLY))
+        breaches = rule_breaches(theirs)
         listed = breaches.groupBy("payer_id").agg(F.collect_list(F.struct("rule", "first_breach_ts", "breaches")).alias("found"))  # one for each rule
         self.alerts.upsert(payers.join(listed, "payer_id", "left"), version)
-        for frame in (changes, lines):
+        for frame in (theirs, changes, lines):
             frame.unpersist()
 
     def run(self, landing: str, max_files: int | None = None) -> None:

@@ -10,6 +10,7 @@ from bizmetrics.plans.receipts import load_drops
 from bizmetrics.sources import payment_log as L
 from bizmetrics.sources.receipt_drops import DROP_LINE_SCHEMA
 from bizmetrics.sources.upserts import UpsertTable
+from bizmetrics.streaming import payments
 from bizmetrics.streaming.landing import process_landed_lines
 from bizmetrics.streaming.payments import ViolationStream
 from bizmetrics.streaming.receipts import LINE_SCHEMA, ReceiptStream, store_day_kpis
@@ -46,6 +47,24 @@ def test_a_batch_of_payments_is_parsed_once(spark, tmp_path, monkeypatch):
     assert [r.line_no for r in stream.quarantined().collect()] == [2]
 
 
+def test_a_batch_of_payments_reads_earlier_payments_once(spark, tmp_path, monkeypatch):
+    def log(*logged):
+        # The log lines are made up for this test.
+        lines = [f"2024-01-01 10:{minute}:00.000000 INFO payment id={i} user={payer} amount=100001.00 currency=RUB merchant=m_0001 "
+                 "method=card status=success" for i, payer, minute in logged]
+        return spark.createDataFrame([("h/a.log", i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no int, line string")
+
+    stream = ViolationStream(spark, str(tmp_path))
+    stream.process(log((1, 5, 30), (2, 5, 31), (3, 6, 32), (4, 7, 33), (4, 7, 33)), 0)
+    reads, kept, stored, rules = [], [], UpsertTable._stored, payments.rule_breaches
+    monkeypatch.setattr(UpsertTable, "_stored", lambda table, schema, places: reads.extend((table, load) for load in places) or stored(table, schema, places))
+    monkeypatch.setattr(payments, "rule_breaches", lambda theirs: kept.append(theirs.storageLevel.useDisk) or rules(theirs))
+    stream.process(log((1, 8, 40), (3, 9, 20), (4, 7, 33)), 1)  # 1 moves to another payer, 3 is older than the stored one, 4 is a copy
+    assert reads.count((stream.payments, 0)) == 1 and kept == [True]
+    assert {(r.payer_id, r.first_breach_ts.minute, r.breaches) for r in stream.result().collect()} == {(5, 31, 1), (6, 32, 1), (7, 33, 1), (8, 40, 1)}
+    assert {(r.payment_id, r.payer_id) for r in stream.by_payer.read().where("not moved").collect()} == {(1, 8), (2, 5), (3, 6), (4, 7)}
+
+
 def test_drop_lines_are_parsed_once(spark, tmp_path):
     at = dt.datetime(2024, 1, 2)
     lines = ["header", "1,1,5,7,,2024-01-01 10:00:00,1,2.50,,false", "not a line"]
