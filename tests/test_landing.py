@@ -47,6 +47,19 @@ def test_a_batch_of_payments_is_parsed_once(spark, tmp_path, monkeypatch):
     assert [r.line_no for r in stream.quarantined().collect()] == [2]
 
 
+def test_daily_totals_follow_all_stores_and_lines_without_a_time(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1, 10)
+    lines = [(i, 1, i % 20, start + dt.timedelta(days=i // 20), Decimal(1), False, start) for i in range(800)] + [(800, 1, 3, None, Decimal(1), False, start)]
+    names = ["receipt_id", "line_no", "store_id", "sold_at", "amount", "is_return", "loaded_at"]
+    current = spark.createDataFrame(lines, T.StructType([LINE_SCHEMA[n] for n in names]))
+    stream = ReceiptStream(spark, str(tmp_path))
+    stream.initialize(current.select("*", *[F.lit(None).cast(LINE_SCHEMA[n].dataType).alias(n) for n in ("product_id", "customer_id", "qty", "cost")]))
+    batch = [("a.csv", 2 + i, f"{900 + i},1,5,{i},,2024-01-02 10:00:00,1,2.50,,false", start + dt.timedelta(days=9)) for i in range(20)]
+    batch.append(("a.csv", 30, "800,1,5,3,,2024-01-02 10:00:00,1,1.00,,false", start + dt.timedelta(days=9)))  # its stored line has no time
+    stream.process(spark.createDataFrame(batch, DROP_LINE_SCHEMA), 0)
+    assert {tuple(r) for r in stream.store_day_totals().collect()} == {tuple(r) for r in store_day_kpis(stream.lines.read()).collect()}
+
+
 def test_a_batch_of_payments_reads_earlier_payments_once(spark, tmp_path, monkeypatch):
     def log(*logged):
         # The log lines are made up for this test.
